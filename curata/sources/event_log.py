@@ -110,11 +110,10 @@ def ms_to_ts(c: Column) -> Column:
     return F.timestamp_millis(c)
 
 
-def task_rows(ev: DataFrame) -> DataFrame:
-    """One row per task-end event with timing, input, shuffle and spill figures.
+def task_fields() -> list[Column]:
+    """Task-end figures as columns (stage, task, executor, times, metrics, failed).
 
-    A missing metric counts as 0.  Failed attempts and their retries are
-    separate rows.
+    A missing metric counts as 0.
     """
     m = "e.`Task Metrics`"
     info = "e.`Task Info`"
@@ -122,8 +121,7 @@ def task_rows(ev: DataFrame) -> DataFrame:
     def metric(path: str) -> Column:
         return F.coalesce(F.col(f"{m}.{path}"), F.lit(0)).cast("bigint")
 
-    return ev.filter(F.col("event") == TASK_END).select(
-        "app_id",
+    return [
         F.col("e.`Stage ID`").cast("int").alias("stage_id"),
         F.col("e.`Stage Attempt ID`").cast("int").alias("stage_attempt"),
         F.col(f"{info}.`Task ID`").cast("bigint").alias("task_id"),
@@ -139,4 +137,10 @@ def task_rows(ev: DataFrame) -> DataFrame:
         metric("`Shuffle Write Metrics`.`Shuffle Bytes Written`").alias("shuffle_write_bytes"),
         metric("`Memory Bytes Spilled`").alias("memory_spill_bytes"),
         metric("`Disk Bytes Spilled`").alias("disk_spill_bytes"),
-        F.coalesce(F.col(f"{info}.`Failed`"), F.lit(False)).alias("failed"))
+        F.coalesce(F.col(f"{info}.`Failed`"), F.lit(False)).alias("failed"),
+    ]
+
+
+def task_rows(ev: DataFrame) -> DataFrame:
+    """One row per task-end event; failed attempts and retries are separate rows."""
+    return ev.filter(F.col("event") == TASK_END).select("app_id", *task_fields())
