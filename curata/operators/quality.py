@@ -150,7 +150,7 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
     cols = df.columns
     tagged = tag_reasons(df.withColumn(_ROW_TAG, F.monotonically_increasing_id()), rules)
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    kept = keep_first(valid, key, list(order_by) + [_ROW_TAG])
+    kept = keep_first(valid, key, _with_batch(order_by, cols) + [_ROW_TAG])
     dups = (valid.join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
             .withColumn("reasons", F.array(F.lit(duplicate_reason))))
     broken = tagged.filter(F.size("reasons") > 0)
@@ -162,7 +162,14 @@ def clean_rows(df: DataFrame, key: str = "order_id",
                order_by: Sequence[str] = FIRST_ARRIVAL_ORDER,
                rules: Sequence[Rule] = ORDER_SPLIT_RULES) -> DataFrame:
     """Only the clean half: valid rows, first per key (no row tag needed)."""
-    return keep_first(df.filter(~breaks_any(rules)), key, order_by)
+    return keep_first(df.filter(~breaks_any(rules)), key, _with_batch(order_by, df.columns))
+
+
+def _with_batch(order_by: Sequence[str], cols: Sequence[str]) -> list[str]:
+    # Rows tied on every ordering value keep the lowest load batch, so the
+    # kept row's batch does not depend on how the input was split.
+    extra = [c for c in ("batch_id",) if c in cols and c not in order_by]
+    return list(order_by) + extra
 
 
 def split_counts(df: DataFrame, key: str = "order_id",
