@@ -110,13 +110,14 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str = "product_id",
 
 def band_join(fact: DataFrame, bands: DataFrame, value: str,
               lower: str = "lower", upper: str = "upper") -> DataFrame:
-    """Attach the band whose ``lower <= value < upper`` (NULL upper = unbounded).
+    """Attach the band whose ``lower <= value < upper`` (NULL upper = unbounded; NaN: none).
 
     A non-equi join: the band table is a small parameter list, broadcast to
     every task, so the fact side is never shuffled.
     """
     v = F.col(value)
-    cond = (v >= bands[lower]) & (bands[upper].isNull() | (v < bands[upper]))
+    # NaN compares above every number in Spark; it belongs to no band.
+    cond = ~F.isnan(v) & (v >= bands[lower]) & (bands[upper].isNull() | (v < bands[upper]))
     return fact.join(F.broadcast(bands), cond, "inner")
 
 
