@@ -90,20 +90,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                                         F.expr("variant_get(e.Event, '$', 'string')"))))
 
 
-def with_app_id(parsed: DataFrame) -> DataFrame:
-    """Usable events of files that have an ApplicationStart, tagged with its App ID."""
+def with_app_id(parsed: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Usable events of files that have an ApplicationStart, tagged with its App ID.
+
+    ``files`` (one column of log-file names) bounds the size of the
+    file -> app map; it is cheap to count because it reads one column.
+    """
     usable = parsed.filter(F.col("event").isNotNull())
     apps = (usable.filter(F.col("event") == APP_START)
             .groupBy("log_file").agg(F.min(F.col("e.`App ID`")).alias("app_id"))
             .filter(F.col("app_id").isNotNull()))
-    if has_at_most(apps, MAX_BROADCAST_FILES):
+    bound = files if files is not None else apps
+    if has_at_most(bound.distinct(), MAX_BROADCAST_FILES):
         apps = F.broadcast(apps)
     return usable.join(apps, "log_file", "inner")
 
 
 def events(lines: DataFrame) -> DataFrame:
     """Parsed, deduplicated, app-tagged events: log_file, line_no, app_id, event, e."""
-    return with_app_id(parse_lines(lines)).select("log_file", "line_no", "app_id", "event", "e")
+    return (with_app_id(parse_lines(lines), lines.select("log_file"))
+            .select("log_file", "line_no", "app_id", "event", "e"))
 
 
 def ms_to_ts(c: Column) -> Column:
