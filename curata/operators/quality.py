@@ -16,7 +16,7 @@ business keys are.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -134,7 +134,20 @@ class Split:
 
     clean: DataFrame        # input columns, one row per key
     quarantine: DataFrame   # input columns + reasons
-    tagged: DataFrame       # input columns + reasons (+ internal row tag)
+    tagged: DataFrame       # input columns + reasons
+    kept: DataFrame         # the clean rows with their row tag; persist it to share one dedup
+    columns: list = field(default_factory=list, repr=False)
+    duplicate_reason: str = DUPLICATE_REASON
+    tagged_with_tag: DataFrame | None = field(default=None, repr=False)
+
+    def persist(self, level=None) -> "Split":
+        """Share one dedup between the clean and quarantine outputs."""
+        from pyspark import StorageLevel
+        kept = self.kept.persist(level or StorageLevel.MEMORY_AND_DISK)
+        return _assemble(self.tagged_with_tag, kept, self.columns, self.duplicate_reason)
+
+    def unpersist(self) -> None:
+        self.kept.unpersist()
 
 
 def split_clean_quarantine(df: DataFrame, key: str = "order_id",
@@ -151,11 +164,17 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
     tagged = tag_reasons(df.withColumn(_ROW_TAG, F.monotonically_increasing_id()), rules)
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
     kept = keep_first(valid, key, _with_batch(order_by, cols) + [_ROW_TAG])
+    return _assemble(tagged, kept, cols, duplicate_reason)
+
+
+def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str) -> Split:
+    valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
     dups = (valid.join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
             .withColumn("reasons", F.array(F.lit(duplicate_reason))))
     broken = tagged.filter(F.size("reasons") > 0)
     quarantine = broken.unionByName(dups).select(*cols, "reasons")
-    return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(_ROW_TAG))
+    return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(_ROW_TAG), kept=kept,
+                 columns=list(cols), duplicate_reason=duplicate_reason, tagged_with_tag=tagged)
 
 
 def clean_rows(df: DataFrame, key: str = "order_id",
