@@ -62,7 +62,7 @@ def curate_stream(raw: DataFrame) -> DataFrame:
 
 
 def start_curation_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 8, available_now: bool = True):
+                          max_files_per_trigger: int = 2, available_now: bool = True):
     """Start the curation stream from a landing folder; returns the StreamingQuery.
 
     Output is a Parquet file sink below ``out_root`` partitioned by zone.
@@ -109,7 +109,7 @@ def _overwrite(path: str):
 
 
 def start_quality_streams(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 8, available_now: bool = True):
+                          max_files_per_trigger: int = 2, available_now: bool = True):
     """Start both per-batch aggregates; each micro-batch rewrites the current counts."""
     schema = spark.read.parquet(source_dir).schema
     queries = []
