@@ -35,18 +35,18 @@ _VALID_IN = T.StructType(list(ORDER_CONTRACT.fields) + [T.StructField("ingested_
 
 def _first_clean(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Valid rows of one order_id in one micro-batch -> clean row (once) and duplicates."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    # Valid rows hold no NULLs here; NaN sorts after every number, as in Spark.
-    pdf = pdf.sort_values(list(FIRST_ARRIVAL_ORDER), kind="mergesort", na_position="last")
-    seen = state.exists
-    out = pdf[CONTRACT_COLUMNS].copy()
-    zones = ["quarantine"] * len(out)
-    if not seen:
-        zones[0] = "clean"
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        # Valid rows hold no NULLs here; NaN sorts after every number, as in Spark.
+        pdf = pdf.sort_values(list(FIRST_ARRIVAL_ORDER), kind="mergesort", na_position="last")
+    out = pdf[CONTRACT_COLUMNS].reset_index(drop=True)
+    first_is_clean = not state.exists
+    if first_is_clean:
         state.update((True,))
-    out[ZONE_COLUMN] = zones
-    out["reasons"] = [[] if z == "clean" else [DUPLICATE_REASON] for z in zones]
-    yield out[CONTRACT_COLUMNS + ["reasons", ZONE_COLUMN]]
+    out["reasons"] = [[] if (i == 0 and first_is_clean) else [DUPLICATE_REASON] for i in range(len(out))]
+    out[ZONE_COLUMN] = ["clean" if (i == 0 and first_is_clean) else "quarantine" for i in range(len(out))]
+    yield out
 
 
 def curate_stream(raw: DataFrame) -> DataFrame:
