@@ -13,10 +13,9 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curata.functions.numbers import exact_money_sum
-from curata.functions.rules import ALLOWED_COUNTRIES, ORDER_CHECK_RULES, ORDER_SPLIT_RULES, breaks_any
+from curata.functions.rules import ALLOWED_COUNTRIES, ORDER_CHECK_RULES
 from curata.operators import joins, layout, quality, schema
 from curata.operators.metrics import revenue_by, top_groups
 from curata.plans import inputs
