@@ -150,3 +150,43 @@ def task_fields() -> list[Column]:
 def task_rows(ev: DataFrame) -> DataFrame:
     """One row per task-end event; failed attempts and retries are separate rows."""
     return ev.filter(F.col("event") == TASK_END).select("app_id", *task_fields())
+
+
+# Largest number of file splits whose line offsets are broadcast back to the lines.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
+    """Read Spark event-log files (plain JSON lines) as (log_file, line_no, line).
+
+    Folders are searched recursively, so rolling logs (``eventlog_v2_*/events_*``)
+    and single-file logs both work.  ``log_file`` is the path relative to
+    ``root`` (default: ``path``).  Line numbers are exact and 1-based without
+    putting a whole file into one task: lines are counted per file split, a
+    running sum over those few split counts gives each split's first line
+    number, and each line adds its position inside its split.  Compressed logs
+    must be decompressed first (or written with ``spark.eventLog.compress=false``).
+    """
+    from pyspark.sql import Window
+
+    base = (root or path).rstrip("/")
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("pos"),
+                   F.col("value").alias("line")))
+    splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
+    w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
+    if has_at_most(splits.select("path", "block"), MAX_BROADCAST_SPLITS):
+        offsets = F.broadcast(offsets)
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")) + "/?", "")
+    return (raw.join(offsets, ["path", "block"])
+            .select(rel.alias("log_file"),
+                    (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
+                    "line"))
+
+
+def _escape(text: str) -> str:
+    import re
+    return re.escape(text)
