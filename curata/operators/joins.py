@@ -108,13 +108,18 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str = "product_id",
     return joined.select(*[salted_fact[f"`{c}`"] for c in fact.columns], *others)
 
 
+MAX_BANDS = 10_000
+
+
 def band_join(fact: DataFrame, bands: DataFrame, value: str,
-              lower: str = "lower", upper: str = "upper") -> DataFrame:
+              lower: str = "lower", upper: str = "upper", max_bands: int = MAX_BANDS) -> DataFrame:
     """Attach the band whose ``lower <= value < upper`` (NULL upper = unbounded; NaN: none).
 
     A non-equi join: the band table is a small parameter list, broadcast to
     every task, so the fact side is never shuffled.
     """
+    if not has_at_most(bands, max_bands):
+        raise ValueError(f"band_join broadcasts its bands; more than {max_bands} given")
     v = F.col(value)
     # NaN compares above every number in Spark; it belongs to no band.
     cond = ~F.isnan(v) & (v >= bands[lower]) & (bands[upper].isNull() | (v < bands[upper]))

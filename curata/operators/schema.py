@@ -180,6 +180,7 @@ def drift_report(df: DataFrame, contract: T.StructType = ORDER_CONTRACT,
     losses = counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("column_name"), F.col(f"f{i}").alias("cast_failures"))
         for i, (name, *_rest) in enumerate(lossy)])).alias("x")).select("x.*")
+    # ``losses`` has one row per converted column, so broadcasting it is bounded by the schema.
     return (base.join(F.broadcast(losses), "column_name", "left")
             .select("column_name", "change", "actual_type", "expected_type",
                     F.coalesce("cast_failures", F.lit(0)).cast("bigint").alias("cast_failures")))

@@ -357,8 +357,8 @@ def orders_without_product(spark: SparkSession, root: str) -> DataFrame:
     per_product = revenue_by(_clean_contract(spark, root), ["product_id"], count_name="orders")
     prods = inputs.products(spark, root)
     dtype = prods.schema["product_id"].dataType
-    return (per_product.join(F.broadcast(prods.select(F.col("product_id").alias("__pid"))),
-                             F.col("product_id").cast(dtype) == F.col("__pid"), "left_anti")
+    return (joins.join_on(per_product, prods.select(F.col("product_id").alias("__pid")),
+                          F.col("product_id").cast(dtype) == F.col("__pid"), "left_anti", strategy="auto")
             .select("product_id", F.col("orders").cast("bigint"), "total_amount"))
 
 
