@@ -55,3 +55,15 @@ def test_zone_balance_detects_a_zone_from_another_run(spark, sf0001, tmp_path):
 def test_publish_requires_shared_folder_on_a_cluster(spark):
     from curata.session import shared_dir
     assert shared_dir(spark)
+
+
+def test_archive_merges_drifted_batch_schemas(spark, sf0001, tmp_path):
+    root = str(tmp_path / "raw")
+    landing = inputs.landing(spark, sf0001)
+    archive_raw(landing, root, "landing")
+    one = landing.agg(F.min("batch_id")).first()[0]
+    archive_raw(landing.filter(F.col("batch_id") == one).withColumn("note", F.lit("late fix")), root, "landing")
+    merged = read_archive(spark, root, "landing")
+    assert "note" in merged.columns and merged.count() == landing.count()
+    notes = {r.batch_id for r in merged.filter(F.col("note").isNotNull()).select("batch_id").distinct().collect()}
+    assert notes == {one}
