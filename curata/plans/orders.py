@@ -195,6 +195,21 @@ def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("n") == 1).cast("bigint").alias("only_reason")))
 
 
+def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per (load batch, reason), to see which load days carry the bad rows.
+
+    A row with several reasons counts once under each; ``share`` is the
+    batch's quarantined rows with that reason over all its landed rows.
+    """
+    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root))
+    totals = inputs.landing(spark, root).groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    per = (split.quarantine.select("batch_id", F.explode("reasons").alias("reason"))
+           .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    return per.join(totals, "batch_id").select(
+        F.col("batch_id").cast("int"), "reason", F.col("rows").cast("bigint"),
+        (F.col("rows") / F.col("batch_rows")).alias("share"))
+
+
 def invalid_country_values(spark: SparkSession, root: str) -> DataFrame:
     """Country values failing the allowed-country rule, byte for byte, with counts."""
     c = F.col("country")

@@ -176,6 +176,16 @@ QUARANTINE_REASON_COUNTS = f"""
 SELECT reason, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS only_reason
 FROM (SELECT unnest(reasons) AS reason, len(reasons) AS n FROM ({QUARANTINE}) q) t GROUP BY reason"""
 
+QUARANTINE_BY_BATCH = f"""
+WITH q AS (SELECT {REASONS} AS reasons, batch_id FROM ({LANDING_ALIGNED}) a WHERE NOT ({VALID})
+           UNION ALL
+           SELECT ['duplicate_order_id'], batch_id FROM ({LANDING_ALIGNED}) a WHERE {VALID}
+           QUALIFY row_number() OVER (PARTITION BY order_id
+             ORDER BY ingested_at, customer_id, product_id, amount, country, batch_id) > 1),
+t AS (SELECT batch_id, count(*) AS n FROM order_landing GROUP BY batch_id)
+SELECT batch_id, reason, CAST(count(*) AS BIGINT) AS rows, count(*) / any_value(n) AS share
+FROM (SELECT batch_id, unnest(reasons) AS reason FROM q) r JOIN t USING (batch_id) GROUP BY batch_id, reason"""
+
 INVALID_COUNTRY_VALUES = f"""
 SELECT country AS country_value, CAST(count(*) AS BIGINT) AS rows, CAST(length(country) AS INTEGER) AS chars
 FROM order_landing WHERE country IS NOT NULL AND country NOT IN {ALLOWED} GROUP BY country"""
@@ -612,6 +622,7 @@ BY_JOB = {
     "quality_policy_outcomes": QUALITY_POLICY_OUTCOMES,
     "quality_on_write_single_pass": QUALITY_ON_WRITE_SINGLE_PASS,
     "quarantine_reason_counts": QUARANTINE_REASON_COUNTS,
+    "quarantine_by_batch": QUARANTINE_BY_BATCH,
     "invalid_country_values": INVALID_COUNTRY_VALUES,
     "late_arrivals_by_batch": LATE_ARRIVALS_BY_BATCH,
     "distinct_customers": DISTINCT_CUSTOMERS,
