@@ -14,6 +14,8 @@ is broadcast only when it passes a bounded size check.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,13 +182,11 @@ def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
     offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
     if has_at_most(splits.select("path", "block"), MAX_BROADCAST_SPLITS):
         offsets = F.broadcast(offsets)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")) + "/?", "")
+    # Strip everything up to and including the root folder (scheme and authority included).
+    root_path = base.split(":", 1)[-1].lstrip("/")
+    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root_path) + "/?", "")
     return (raw.join(offsets, ["path", "block"])
             .select(rel.alias("log_file"),
                     (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
                     "line"))
 
-
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)

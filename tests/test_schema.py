@@ -6,6 +6,7 @@ from curata.operators import schema
 
 
 def test_drift_cases(spark):
+    # Made-up feed rows: a renamed, a retyped, a missing and extra columns, and bad number texts.
     df = spark.createDataFrame(
         [(1, 5, 3_000_000_000, "1.5", "x", "CPN_1"), (2, 6, 7, " 2e1 ", "y", None), (3, None, 8, "1,234.50", "z", None),
          (4, 7, 9, "x", "w", None), (5, 8, 1, "NaN", "v", None)],
