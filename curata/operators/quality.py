@@ -39,6 +39,9 @@ REPORT_SCHEMA = T.StructType([
 
 _ROW_TAG = "__row_tag"
 
+# Largest number of losing copies fetched by a broadcast semi-join (8-byte tags).
+MAX_BROADCAST_LOSERS = 20_000_000
+
 
 class QualityGateError(RuntimeError):
     """Raised by the fail-fast gate; carries the quality report rows."""
@@ -140,11 +143,18 @@ class Split:
     duplicate_reason: str = DUPLICATE_REASON
     tagged_with_tag: DataFrame | None = field(default=None, repr=False)
 
-    def persist(self, level=None) -> "Split":
-        """Share one dedup between the clean and quarantine outputs."""
+    def persist(self, level=None, max_broadcast_losers: int = MAX_BROADCAST_LOSERS) -> "Split":
+        """Share one dedup between the clean and quarantine outputs.
+
+        With the kept rows cached, the losing copies are found by anti-joining
+        only the row tags (a narrow shuffle); when their count is proven small
+        they are fetched with a broadcast semi-join, so the full valid rows
+        are never shuffled a second time.
+        """
         from pyspark import StorageLevel
         kept = self.kept.persist(level or StorageLevel.MEMORY_AND_DISK)
-        return _assemble(self.tagged_with_tag, kept, self.columns, self.duplicate_reason)
+        return _assemble(self.tagged_with_tag, kept, self.columns, self.duplicate_reason,
+                         max_broadcast_losers=max_broadcast_losers)
 
     def unpersist(self) -> None:
         self.kept.unpersist()
@@ -167,10 +177,17 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
     return _assemble(tagged, kept, cols, duplicate_reason)
 
 
-def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str) -> Split:
+def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str,
+              max_broadcast_losers: int | None = None) -> Split:
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    dups = (valid.join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
-            .withColumn("reasons", F.array(F.lit(duplicate_reason))))
+    losers = None
+    if max_broadcast_losers:
+        tags = valid.select(_ROW_TAG).join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
+        if tags.limit(max_broadcast_losers + 1).count() <= max_broadcast_losers:
+            losers = valid.join(F.broadcast(tags), _ROW_TAG, "left_semi")
+    if losers is None:
+        losers = valid.join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
+    dups = losers.withColumn("reasons", F.array(F.lit(duplicate_reason)))
     broken = tagged.filter(F.size("reasons") > 0)
     quarantine = broken.unionByName(dups).select(*cols, "reasons")
     return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(_ROW_TAG), kept=kept,

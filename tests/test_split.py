@@ -92,3 +92,17 @@ def test_empty_input(spark, edge):
     split = quality.split_clean_quarantine(empty)
     assert split.clean.count() == 0 and split.quarantine.count() == 0
     assert {r.failed_count for r in quality.quality_report(empty).collect()} == {0}
+
+
+@pytest.mark.parametrize("limit", [None, 0, 1000])
+def test_persisted_split_matches_lazy_split(spark, edge, limit):
+    doubled = edge.unionByName(edge.filter(F.col("order_id").isin(1, 2)))
+    lazy = quality.split_clean_quarantine(doubled)
+    shared = lazy.persist() if limit is None else lazy.persist(max_broadcast_losers=limit)
+    try:
+        def key(r):
+            return tuple(repr(v) for v in r)
+        assert sorted(shared.quarantine.collect(), key=key) == sorted(lazy.quarantine.collect(), key=key)
+        assert sorted(shared.clean.collect(), key=key) == sorted(lazy.clean.collect(), key=key)
+    finally:
+        shared.unpersist()
