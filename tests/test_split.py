@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import quality
 from curata.operators.schema import ORDER_CONTRACT
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -100,9 +101,7 @@ def test_persisted_split_matches_lazy_split(spark, edge, limit):
     lazy = quality.split_clean_quarantine(doubled)
     shared = lazy.persist() if limit is None else lazy.persist(max_broadcast_losers=limit)
     try:
-        def key(r):
-            return tuple(repr(v) for v in r)
-        assert sorted(shared.quarantine.collect(), key=key) == sorted(lazy.quarantine.collect(), key=key)
-        assert sorted(shared.clean.collect(), key=key) == sorted(lazy.clean.collect(), key=key)
+        assert rows_of(shared.quarantine.collect()) == rows_of(lazy.quarantine.collect())
+        assert rows_of(shared.clean.collect()) == rows_of(lazy.clean.collect())
     finally:
         shared.unpersist()
