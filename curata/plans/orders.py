@@ -72,9 +72,12 @@ def strict_schema_check(spark: SparkSession, root: str, out_root: str | None = N
             log.error("source %s rejected: %s", source, err.drift)
             rows.extend((source, c, ch) for c, ch in err.drift)
             continue
-        split = quality.split_clean_quarantine(aligned)
-        pub.write(split.clean, f"{source}/{ZONE_CLEAN}")
-        pub.write(split.quarantine, f"{source}/{ZONE_QUARANTINE}")
+        split = quality.split_clean_quarantine(aligned).persist()
+        try:
+            pub.write(split.clean, f"{source}/{ZONE_CLEAN}")
+            pub.write(split.quarantine, f"{source}/{ZONE_QUARANTINE}")
+        finally:
+            split.unpersist()
     return spark.createDataFrame(rows, "source string, column_name string, change string")
 
 
@@ -109,8 +112,11 @@ def clean_orders(spark: SparkSession, root: str, out_root: str | None = None) ->
 def quarantine_orders(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every landed row that is not clean, with all its reasons, published."""
     pub = _publisher(spark, "quarantine_orders", out_root)
-    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root))
-    pub.write(split.quarantine.select(*CONTRACT_COLUMNS, "reasons"), ZONE_QUARANTINE)
+    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root)).persist()
+    try:
+        pub.write(split.quarantine.select(*CONTRACT_COLUMNS, "reasons"), ZONE_QUARANTINE)
+    finally:
+        split.unpersist()
     return pub.read(ZONE_QUARANTINE)
 
 
