@@ -19,6 +19,7 @@ import datetime as _dt
 from dataclasses import dataclass, field
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,17 +167,34 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
                            duplicate_reason: str = DUPLICATE_REASON) -> Split:
     """Validate, then keep the first valid row per key; everything else is quarantined.
 
-    ``df`` should be a scan (or a narrow projection of one): the row tag is
-    taken from each row's position in its input split, which is stable when
-    a task is retried or a branch re-reads the input.
+    Rows are told apart by a tag taken at the scan (see ``with_row_tag``), so
+    the clean and quarantine outputs agree even when they are computed by
+    separate jobs, after retried tasks or lost executors.
     """
     cols = df.columns
-    tagged = tag_reasons(df.withColumn(_ROW_TAG, F.monotonically_increasing_id()), rules)
+    tagged = tag_reasons(with_row_tag(df), rules)
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
     kept = keep_first(valid, key, _with_batch(order_by, cols) + [_ROW_TAG])
     return _assemble(tagged, kept, cols, duplicate_reason)
 
 
+def with_row_tag(df: DataFrame) -> DataFrame:
+    """Add an exact, stable row tag.
+
+    For Parquet scans (and projections or filters of them) the tag is
+    (file path, row index within the file): it depends only on the data, not
+    on how the files are split into tasks, which can change between jobs when
+    executors come and go.  Other inputs fall back to the row's position in
+    its partition, which is stable only for a fixed partitioning.
+    """
+    try:
+        return df.withColumn(_ROW_TAG, F.struct(F.col("_metadata.file_path").alias("file"),
+                                                F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        return df.withColumn(_ROW_TAG, F.struct(F.lit("").alias("file"),
+                                                F.monotonically_increasing_id().alias("row")))
+
+
 def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str,
               max_broadcast_losers: int | None = None) -> Split:
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")

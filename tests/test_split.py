@@ -105,3 +105,22 @@ def test_persisted_split_matches_lazy_split(spark, edge, limit):
         assert rows_of(shared.clean.collect()) == rows_of(lazy.clean.collect())
     finally:
         shared.unpersist()
+
+
+def test_row_tags_do_not_depend_on_split_planning(spark, data_dir):
+    from curata.plans import inputs
+    root = f"{data_dir}/sf0.01"
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def kept_tags():
+        split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root))
+        return sorted(tuple(r[0]) for r in split.kept.select("__row_tag").collect())
+
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+        whole = kept_tags()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        assert inputs.landing(spark, root).rdd.getNumPartitions() > 4
+        assert kept_tags() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
