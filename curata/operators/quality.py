@@ -40,7 +40,7 @@ REPORT_SCHEMA = T.StructType([
 
 _ROW_TAG = "__row_tag"
 
-# Largest number of losing copies fetched by a broadcast semi-join (8-byte tags).
+# Largest number of losing copies fetched by a broadcast semi-join of their row tags.
 MAX_BROADCAST_LOSERS = 20_000_000
 
 
