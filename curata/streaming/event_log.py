@@ -10,6 +10,8 @@ holds back the file's task rows until then.
 
 from __future__ import annotations
 
+import base64
+import pickle
 from typing import Iterator
 
 import pandas as pd
@@ -35,6 +37,15 @@ _STATE = T.StructType([T.StructField("app_id", T.StringType()),
                        T.StructField("pending", T.StringType())])
 
 
+def _pack(frame: pd.DataFrame) -> str:
+    """Held-back task rows as text for the state store, with their dtypes intact."""
+    return base64.b64encode(pickle.dumps(frame.reset_index(drop=True))).decode("ascii")
+
+
+def _unpack(text: str) -> pd.DataFrame:
+    return pickle.loads(base64.b64decode(text))
+
+
 def _attach_app(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Lines of one log file in one micro-batch -> task rows tagged with the file's App ID."""
     pdf = pd.concat(list(batches), ignore_index=True)
@@ -44,9 +55,9 @@ def _attach_app(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         app_id = starts.iloc[0]
     tasks = pdf.loc[pdf["is_task"], TASK_COLUMNS[1:]]
     if pending:
-        tasks = pd.concat([pd.read_json(pending, orient="split"), tasks], ignore_index=True)
+        tasks = pd.concat([_unpack(pending), tasks], ignore_index=True)
     if app_id is None:
-        state.update((None, tasks.to_json(orient="split", date_unit="us") if len(tasks) else None))
+        state.update((None, _pack(tasks) if len(tasks) else None))
         return
     state.update((app_id, None))
     if len(tasks):

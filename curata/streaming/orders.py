@@ -26,11 +26,15 @@ from curata.operators.schema import ORDER_CONTRACT, align
 
 CONTRACT_COLUMNS = [f.name for f in ORDER_CONTRACT.fields]
 ZONE_COLUMN = "zone"
+_NAN = "__amount_is_nan"
 STREAM_SCHEMA = T.StructType(list(ORDER_CONTRACT.fields) + [
     T.StructField("reasons", T.ArrayType(T.StringType())),
     T.StructField(ZONE_COLUMN, T.StringType()),
 ])
-_VALID_IN = T.StructType(list(ORDER_CONTRACT.fields) + [T.StructField("ingested_at", T.TimestampType())])
+# pandas -> Arrow turns NaN into NULL, so the stateful step also carries a NaN flag.
+_STATEFUL_OUT = T.StructType(list(STREAM_SCHEMA.fields) + [T.StructField(_NAN, T.BooleanType())])
+_VALID_IN = T.StructType(list(ORDER_CONTRACT.fields) + [T.StructField("ingested_at", T.TimestampType()),
+                                                       T.StructField(_NAN, T.BooleanType())])
 
 
 def _first_clean(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -40,13 +44,13 @@ def _first_clean(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     if len(pdf) > 1:
         # Valid rows hold no NULLs here; NaN sorts after every number, as in Spark.
         pdf = pdf.sort_values(list(FIRST_ARRIVAL_ORDER), kind="mergesort", na_position="last")
-    out = pdf[CONTRACT_COLUMNS].reset_index(drop=True)
+    out = pdf[CONTRACT_COLUMNS + [_NAN]].reset_index(drop=True)
     first_is_clean = not state.exists
     if first_is_clean:
         state.update((True,))
     out["reasons"] = [[] if (i == 0 and first_is_clean) else [DUPLICATE_REASON] for i in range(len(out))]
     out[ZONE_COLUMN] = ["clean" if (i == 0 and first_is_clean) else "quarantine" for i in range(len(out))]
-    yield out
+    yield out[CONTRACT_COLUMNS + ["reasons", ZONE_COLUMN, _NAN]]
 
 
 def curate_stream(raw: DataFrame) -> DataFrame:
@@ -54,10 +58,13 @@ def curate_stream(raw: DataFrame) -> DataFrame:
     aligned = align(raw, ORDER_CONTRACT, carry=("ingested_at",))
     bad = (tag_reasons(aligned.filter(breaks_any()))
            .select(*CONTRACT_COLUMNS, "reasons", F.lit("quarantine").alias(ZONE_COLUMN)))
-    valid = aligned.filter(~breaks_any()).select(*_VALID_IN.fieldNames())
-    firsts = valid.groupBy("order_id").applyInPandasWithState(
-        _first_clean, STREAM_SCHEMA, T.StructType([T.StructField("emitted", T.BooleanType())]),
+    valid = (aligned.filter(~breaks_any()).withColumn(_NAN, F.isnan("amount"))
+             .select(*_VALID_IN.fieldNames()))
+    firsts = (valid.groupBy("order_id").applyInPandasWithState(
+        _first_clean, _STATEFUL_OUT, T.StructType([T.StructField("emitted", T.BooleanType())]),
         "append", GroupStateTimeout.NoTimeout)
+        .withColumn("amount", F.when(F.col(_NAN), F.lit(float("nan"))).otherwise(F.col("amount")))
+        .drop(_NAN))
     return bad.unionByName(firsts)
 
 
