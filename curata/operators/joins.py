@@ -71,8 +71,9 @@ def hot_values(df: DataFrame, key: str, min_share: float) -> list:
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # The total comes from the per-value counts, so the input is aggregated once.
+    total = counts.select(F.sum("n")).scalar()
     rows = (counts.filter((F.col("n") >= total * F.lit(min_share)) & F.col(key).isNotNull())
             .select(key).collect())
     return [r[0] for r in rows]

@@ -75,10 +75,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _total_rows(counts: DataFrame, columns: Sequence[str]) -> Column:
+    """Input row count as a scalar subquery over the value counts (no second pass over the input)."""
+    return counts.filter(F.col("key_column") == F.lit(columns[0])).select(F.sum("rows")).scalar()
+
+
 def hot_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.05) -> DataFrame:
     """Values whose share of rows is at least ``min_share``, per candidate column."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (value_counts(df, columns)
+    counts = value_counts(df, columns)
+    total = _total_rows(counts, columns)
+    return (counts
             .withColumn("share", F.col("rows") / total)
             .filter((F.col("share") >= F.lit(min_share)) & F.col("key_value").isNotNull())
             .select("key_column", "key_value", F.col("rows").cast("bigint"), F.col("share").cast("double")))
@@ -91,8 +97,9 @@ def skew_profile(df: DataFrame, columns: Sequence[str], n: int = 8) -> DataFrame
     lower bound on the largest-to-mean partition ratio of any layout by
     that key alone; near 1 means the key can balance well.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = value_counts(df, columns).filter(F.col("key_value").isNotNull())
+    all_counts = value_counts(df, columns)
+    total = _total_rows(all_counts, columns)
+    counts = all_counts.filter(F.col("key_value").isNotNull())
     # Most frequent value; ties go to the smallest text.
     top = F.min(F.struct((-F.col("rows")).alias("neg"), F.col("key_value").alias("v")))
     prof = counts.groupBy("key_column").agg(F.count(F.lit(1)).alias("distinct_values"), top.alias("top"))
