@@ -112,11 +112,9 @@ def clean_orders(spark: SparkSession, root: str, out_root: str | None = None) ->
 def quarantine_orders(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every landed row that is not clean, with all its reasons, published."""
     pub = _publisher(spark, "quarantine_orders", out_root)
-    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root)).persist()
-    try:
-        pub.write(split.quarantine.select(*CONTRACT_COLUMNS, "reasons"), ZONE_QUARANTINE)
-    finally:
-        split.unpersist()
+    # Only the quarantine is written, so the dedup is used once and nothing is cached.
+    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root))
+    pub.write(split.quarantine.select(*CONTRACT_COLUMNS, "reasons"), ZONE_QUARANTINE)
     return pub.read(ZONE_QUARANTINE)
 
 
