@@ -1,8 +1,8 @@
 """Schema contracts: alignment, drift reporting and strict enforcement.
 
 Alignment is one ``select`` over the input: contract columns in contract
-order, each taken from the matching input column (names matched the way the
-session resolves them, case-insensitively by default), from a declared
+order, each taken from the matching input column (names matched regardless
+of case, an exact spelling preferred), from a declared
 alias, or as a typed NULL when absent.  Values are converted with
 ``try_cast`` semantics, so a value that does not fit becomes NULL instead of
 failing the job; the drift report counts those losses.  Text-to-double uses
@@ -61,38 +61,39 @@ class FieldMatch:
     via_alias: bool
 
 
-def _norm(name: str, case_sensitive: bool) -> str:
-    return name if case_sensitive else name.lower()
-
+def match_fields(df: DataFrame, contract: T.StructType,
+                 aliases: Mapping[str, str] | None = None) -> tuple[list[FieldMatch], list[T.StructField]]:
+    """Pair each contract field with an input column; return (matches, extras).
 
-def _case_sensitive(df: DataFrame) -> bool:
-    return df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    Names match regardless of case; when an input has several columns that
+    differ only in case, the one spelled exactly like the contract wins.
+    """
+    exact = {f.name: f for f in df.schema.fields}
+    folded: dict[str, T.StructField] = {}
+    for f in df.schema.fields:
+        folded.setdefault(f.name.lower(), f)
 
+    def find(name: str):
+        return exact.get(name) or folded.get(name.lower())
 
-def match_fields(df: DataFrame, contract: T.StructType,
-                 aliases: Mapping[str, str] | None = None) -> tuple[list[FieldMatch], list[T.StructField]]:
-    """Pair each contract field with an input column; return (matches, extras)."""
-    cs = _case_sensitive(df)
-    by_name = {_norm(f.name, cs): f for f in df.schema.fields}
-    alias_for = {}
+    alias_for: dict[str, list[str]] = {}
     for src, dst in (aliases or {}).items():
-        alias_for.setdefault(_norm(dst, cs), []).append(_norm(src, cs))
+        alias_for.setdefault(dst.lower(), []).append(src)
     used: set[str] = set()
     matches = []
     for field in contract.fields:
-        key = _norm(field.name, cs)
-        src = by_name.get(key)
+        src = find(field.name)
         via_alias = False
         if src is None:
-            for alias in alias_for.get(key, []):
-                if alias in by_name:
-                    src, via_alias = by_name[alias], True
+            for alias in alias_for.get(field.name.lower(), []):
+                if find(alias) is not None:
+                    src, via_alias = find(alias), True
                     break
         if src is not None:
-            used.add(_norm(src.name, cs))
+            used.add(src.name)
         matches.append(FieldMatch(field, src.name if src else None,
                                   src.dataType if src else None, via_alias))
-    extras = [f for f in df.schema.fields if _norm(f.name, cs) not in used]
+    extras = [f for f in df.schema.fields if f.name not in used]
     return matches, extras
 
 
@@ -134,7 +135,7 @@ def schema_drift(df: DataFrame, contract: T.StructType = ORDER_CONTRACT,
     """Schema-only drift: (column, change, actual_type, expected_type, may_lose_values).
 
     Column order and nullability are not drift; a name differing only in case
-    is not drift when the session resolves names case-insensitively.
+    is not drift.
     """
     matches, extras = match_fields(df, contract, aliases)
     rows = []

@@ -50,3 +50,19 @@ def test_no_rows(spark):
     empty = spark.createDataFrame([], "order_id bigint, customer_id int")
     out = schema.align(empty)
     assert out.count() == 0 and out.schema.simpleString() == schema.ORDER_CONTRACT.simpleString()
+
+
+def test_names_match_regardless_of_case_in_a_case_sensitive_session(spark):
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        df = spark.createDataFrame([(1, "2.5", "x")], "ORDER_ID bigint, Amount string, extra string")
+        aligned = schema.align(df)
+        row = aligned.first()
+        assert (row.order_id, row.amount) == (1, 2.5)
+        drift = {(r.column_name, r.change) for r in schema.drift_report(df, alert=False).collect()}
+        assert ("amount", "type_changed") in drift and ("extra", "extra") in drift
+        both = spark.createDataFrame([(1, 2.0, 3.0)], "order_id bigint, Amount double, amount double")
+        assert schema.align(both).first().amount == 3.0
+        assert {c for c, ch in schema.strict_drift(both)} == {"Amount", "customer_id", "product_id", "country"}
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
