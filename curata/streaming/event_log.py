@@ -95,3 +95,17 @@ def start_task_stream(spark: SparkSession, source_dir: str, out_path: str, check
          .option("checkpointLocation", checkpoint).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def line_counts(query) -> dict:
+    """Lines seen and unparseable lines skipped, summed over the query's recent progress.
+
+    The counts are observed metrics of the stream (gathered inside its
+    micro-batches, no extra pass over the lines).
+    """
+    totals = {"lines": 0, "unparseable_lines": 0}
+    for progress in query.recentProgress:
+        metrics = (progress.get("observedMetrics") or {}).get("event_lines") or {}
+        for name in totals:
+            totals[name] += int(metrics.get(name) or 0)
+    return totals
