@@ -105,7 +105,11 @@ def line_counts(query) -> dict:
     """
     totals = {"lines": 0, "unparseable_lines": 0}
     for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get("event_lines") or {}
+        observed = progress["observedMetrics"] if "observedMetrics" in progress else None
+        metrics = (observed or {}).get("event_lines")
+        if metrics is None:
+            continue
+        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
         for name in totals:
-            totals[name] += int(metrics.get(name) or 0)
+            totals[name] += int(values.get(name) or 0)
     return totals
