@@ -159,34 +159,91 @@ MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
-    """Read Spark event-log files (plain JSON lines) as (log_file, line_no, line).
+    """Read Spark event-log files as (log_file, line_no, line).
 
     Folders are searched recursively, so rolling logs (``eventlog_v2_*/events_*``)
     and single-file logs both work.  ``log_file`` is the path relative to
-    ``root`` (default: ``path``).  Line numbers are exact and 1-based without
-    putting a whole file into one task: lines are counted per file split, a
-    running sum over those few split counts gives each split's first line
-    number, and each line adds its position inside its split.  Compressed logs
-    must be decompressed first (or written with ``spark.eventLog.compress=false``).
+    ``root`` (default: ``path``).  Plain files go through Spark's splittable
+    text reader; ``.zstd`` files (the default codec of rolling logs) are
+    decompressed file by file.  Other codecs are skipped.
+    """
+    base = (root or path).rstrip("/")
+    plain = _read_plain_lines(spark, path)
+    packed = _read_zstd_lines(spark, path)
+    root_path = base.split(":", 1)[-1].lstrip("/")
+    # Strip everything up to and including the root folder (scheme and authority included).
+    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root_path) + "/?", "")
+    return (plain.unionByName(packed)
+            .select(rel.alias("log_file"), F.col("line_no").cast("bigint"), "line"))
+
+
+# Compressed event-log codecs other than zstd; such files are not read.
+SKIPPED_CODECS = (".lz4", ".lzf", ".snappy", ".zstd")
+
+
+def _read_plain_lines(spark, path: str) -> DataFrame:
+    """Exact 1-based line numbers without putting a whole file into one task.
+
+    Lines are counted per file split, a running sum over those few split
+    counts gives each split's first line number, and each line adds its
+    position inside its split.
     """
     from pyspark.sql import Window
 
-    base = (root or path).rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("pos"),
                    F.col("value").alias("line")))
+    skipped = F.lit(False)
+    for ext in SKIPPED_CODECS:
+        skipped = skipped | F.col("path").endswith(ext) | F.col("path").contains(ext + ".")
+    raw = raw.filter(~skipped)
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
     if has_at_most(splits.select("path", "block"), MAX_BROADCAST_SPLITS):
         offsets = F.broadcast(offsets)
-    # Strip everything up to and including the root folder (scheme and authority included).
-    root_path = base.split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root_path) + "/?", "")
     return (raw.join(offsets, ["path", "block"])
-            .select(rel.alias("log_file"),
-                    (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
-                    "line"))
+            .select("path", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "line"))
+
+
+_LINES_SCHEMA = "path string, line_no bigint, line string"
+_CHUNK_LINES = 20_000
+
+
+def _zstd_file_lines(batches):
+    """Decompress whole .zstd files (one stream each) into numbered lines, in bounded chunks.
+
+    A log cut off mid-frame (a run still writing or stopped) yields the lines
+    decoded before the cut.
+    """
+    import io
+
+    import pandas as pd
+    import zstandard
+
+    for pdf in batches:
+        for file_path, content in zip(pdf["path"], pdf["content"]):
+            reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
+            text = io.TextIOWrapper(reader, encoding="utf-8", errors="replace")
+            rows, n = [], 0
+            try:
+                for line in text:
+                    n += 1
+                    rows.append((file_path, n, line.rstrip("\r\n")))
+                    if len(rows) >= _CHUNK_LINES:
+                        yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
+                        rows = []
+            except zstandard.ZstdError:
+                pass
+            if rows:
+                yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
+
+
+def _read_zstd_lines(spark, path: str) -> DataFrame:
+    """Lines of the .zstd logs below ``path`` (zstd streams cannot be split, so one task per file)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.zstd*").load(path).select("path", "content"))
+    return files.mapInPandas(_zstd_file_lines, _LINES_SCHEMA)
 

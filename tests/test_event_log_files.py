@@ -62,3 +62,34 @@ def test_diagnostics_on_a_real_log(spark, log_dir):
     cache = D.cache_footprint(ev).collect()
     assert cache and all(r.fits_in_memory for r in cache)
     assert L.task_rows(ev).count() == app.tasks
+
+
+@pytest.fixture(scope="module")
+def default_log_dir(tmp_path_factory):
+    """A log written with Spark's default event-log settings (rolling, zstd-compressed)."""
+    out = tmp_path_factory.mktemp("default_eventlogs")
+    script = out / "job.py"
+    script.write_text(JOB.replace('.config("spark.eventLog.compress", "false")', ""))
+    subprocess.run([sys.executable, str(script), f"file://{out}"], check=True, timeout=300,
+                   stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    return str(out)
+
+
+def test_compressed_rolling_log(spark, default_log_dir):
+    import io
+
+    import zstandard
+
+    paths = glob.glob(os.path.join(default_log_dir, "eventlog_v2_*", "events_*.zstd"))
+    assert paths, "expected a zstd-compressed rolling log"
+    lines = L.read_log_files(spark, default_log_dir)
+    got = {(r.log_file, r.line_no): r.line for r in lines.collect()}
+    for path in paths:
+        with open(path, "rb") as f:
+            text = io.TextIOWrapper(zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True),
+                                    encoding="utf-8").read()
+        want = text.splitlines()
+        name = os.path.relpath(path, default_log_dir)
+        assert [got[(name, i + 1)] for i in range(len(want))] == want
+    app = D.application_summary(L.events(lines)).first()
+    assert app.app_name == "logged-run" and app.finished and app.tasks > 0
