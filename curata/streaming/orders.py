@@ -38,19 +38,29 @@ _VALID_IN = T.StructType(list(ORDER_CONTRACT.fields) + [T.StructField("ingested_
 
 
 def _first_clean(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Valid rows of one order_id in one micro-batch -> clean row (once) and duplicates."""
+    """Valid rows of one order_id in one micro-batch -> clean row (once) and duplicates.
+
+    Called once per key, so it builds its output from plain column arrays
+    (several times cheaper than pandas column assignment).
+    """
     parts = list(batches)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(pdf) > 1:
+    n = len(pdf)
+    if n > 1:
         # Valid rows hold no NULLs here; NaN sorts after every number, as in Spark.
         pdf = pdf.sort_values(list(FIRST_ARRIVAL_ORDER), kind="mergesort", na_position="last")
-    out = pdf[CONTRACT_COLUMNS + [_NAN]].reset_index(drop=True)
     first_is_clean = not state.exists
     if first_is_clean:
         state.update((True,))
-    out["reasons"] = [[] if (i == 0 and first_is_clean) else [DUPLICATE_REASON] for i in range(len(out))]
-    out[ZONE_COLUMN] = ["clean" if (i == 0 and first_is_clean) else "quarantine" for i in range(len(out))]
-    yield out[CONTRACT_COLUMNS + ["reasons", ZONE_COLUMN, _NAN]]
+    zones = ["quarantine"] * n
+    reasons = [[DUPLICATE_REASON]] * n
+    if first_is_clean:
+        zones[0], reasons[0] = "clean", []
+    out = {c: pdf[c].to_numpy() for c in CONTRACT_COLUMNS}
+    out["reasons"] = reasons
+    out[ZONE_COLUMN] = zones
+    out[_NAN] = pdf[_NAN].to_numpy()
+    yield pd.DataFrame(out)
 
 
 def curate_stream(raw: DataFrame) -> DataFrame:
