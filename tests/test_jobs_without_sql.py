@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from curata.operators import layout
 from curata.plans import diagnostics, orders

@@ -1,6 +1,5 @@
 """Zone sinks, manifests, the raw archive and the zone-balance check."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from curata.operators.quality import clean_rows
