@@ -70,3 +70,30 @@ def output_root(spark: SparkSession, job: str) -> str:
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or f"{shared_dir(spark)}/zones"
     return f"{base.rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files below ``paths`` (a listing: file contents are not read)."""
+    from pyspark.sql import functions as F
+
+    total = 0
+    for path in paths:
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                   .select(F.sum("length")))
+        total += int(listing.first()[0] or 0)
+    return total
+
+
+def size_shuffle_partitions(spark: SparkSession, *paths: str, target_bytes: int = 256 * 1024 * 1024,
+                            expansion: float = 3.0, minimum: int | None = None) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so each shuffle partition holds about ``target_bytes``.
+
+    Columnar, compressed input usually grows a few times once decoded into
+    shuffle rows (``expansion``).  Adaptive execution then coalesces small
+    partitions, so erring high is cheap while erring low spills.
+    """
+    floor = minimum or 2 * spark.sparkContext.defaultParallelism
+    wanted = int(input_bytes(spark, *paths) * expansion / target_bytes) + 1
+    n = max(floor, wanted)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

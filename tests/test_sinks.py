@@ -66,3 +66,18 @@ def test_archive_merges_drifted_batch_schemas(spark, sf0001, tmp_path):
     assert "note" in merged.columns and merged.count() == landing.count()
     notes = {r.batch_id for r in merged.filter(F.col("note").isNotNull()).select("batch_id").distinct().collect()}
     assert notes == {one}
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_dir):
+    from curata.session import input_bytes, size_shuffle_partitions
+    import os
+    root = os.path.join(data_dir, "sf0.1")
+    path = os.path.join(root, "order_landing.parquet")
+    assert input_bytes(spark, path) == os.path.getsize(path)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        n = size_shuffle_partitions(spark, path, target_bytes=64 * 1024, minimum=1)
+        assert n == int(os.path.getsize(path) * 3.0 / (64 * 1024)) + 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
