@@ -226,15 +226,41 @@ def invalid_country_values(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals_by_batch(spark: SparkSession, root: str, grace_hours: float = 24) -> DataFrame:
     """Per load batch: rows, rows arriving after the batch day plus grace, largest lag."""
     df = inputs.landing(spark, root).select("batch_id", "ingested_at")
-    day_start_us = F.unix_date(F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")).cast("bigint") * 86_400_000_000
-    lag_us = F.unix_micros("ingested_at") - day_start_us
-    late = lag_us > F.lit(int((24 + grace_hours) * 3_600_000_000))
+    lag_us = F.unix_micros("ingested_at") - _batch_day_start_us()
+    late = _late(grace_hours)
     return (df.groupBy("batch_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                  F.count_if(late).cast("bigint").alias("late_rows"),
                  (F.max(lag_us) / F.lit(3_600_000_000.0)).alias("max_lag_hours")))
 
 
+def _batch_day_start_us():
+    """Start of the batch's UTC business day (batch_id is yyyymmdd), in epoch microseconds."""
+    return (F.unix_date(F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")).cast("bigint")
+            * 86_400_000_000)
+
+
+def _late(grace_hours: float):
+    """The row arrived more than ``grace_hours`` after its batch day ended."""
+    return (F.unix_micros("ingested_at") - _batch_day_start_us()) > F.lit(int((24 + grace_hours) * 3_600_000_000))
+
+
+def late_revenue_by_batch(spark: SparkSession, root: str, grace_hours: float = 24) -> DataFrame:
+    """Per load batch: clean orders and revenue, and how much of each arrived late.
+
+    A kept order is late when its own row arrived more than ``grace_hours``
+    after its batch day ended; late revenue is what a report closed on time
+    would have missed.
+    """
+    clean = inputs.clean_landing(spark, root)
+    late = _late(grace_hours)
+    return clean.groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        exact_money_sum("amount").alias("total_amount"),
+        F.count_if(late).cast("bigint").alias("late_orders"),
+        F.coalesce(exact_money_sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"))
+
+
 def distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct customers over all landed rows (NULL one value) and over clean rows."""
     raw = inputs.landing(spark, root).select("customer_id")

@@ -235,6 +235,14 @@ SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, country, category NUL
   country, category, order_count, total_amount
 FROM ({REVENUE}) r ORDER BY total_amount DESC, country, category NULLS LAST LIMIT 10"""
 
+LATE_REVENUE_BY_BATCH = f"""
+SELECT batch_id, CAST(count(*) AS BIGINT) AS orders, {money_sum('amount')} AS total_amount,
+  CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders,
+  coalesce({money_sum('CASE WHEN late THEN amount END')}, 0.0) AS late_amount
+FROM (SELECT *, epoch_us(ingested_at) - epoch_us(strptime(CAST(batch_id AS VARCHAR), '%Y%m%d'))
+        > 48 * 3600000000 AS late FROM ({CLEAN}) c0) c
+GROUP BY batch_id"""
+
 REVENUE_BY_BATCH = f"""
 SELECT batch_id, CAST(count(*) AS BIGINT) AS orders, {money_sum('amount')} AS total_amount
 FROM ({CLEAN}) c GROUP BY batch_id"""
@@ -645,6 +653,7 @@ BY_JOB = {
     "revenue_by_country_category": REVENUE_BY_COUNTRY_CATEGORY,
     "revenue_top_groups": REVENUE_TOP_GROUPS,
     "revenue_by_batch": REVENUE_BY_BATCH,
+    "late_revenue_by_batch": LATE_REVENUE_BY_BATCH,
     "curate_orders_run": CURATE_ORDERS_RUN,
     "curate_orders_fail_fast": CURATE_ORDERS_FAIL_FAST,
     "curate_feed_v2_run": CURATE_FEED_V2_RUN,
