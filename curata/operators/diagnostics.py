@@ -100,24 +100,53 @@ def stage_summary(ev: DataFrame, tasks: DataFrame) -> DataFrame:
         "failure_reason")
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Exact medians of several metrics per group (mean of the two middle values when even).
+
+    Values are first counted per (group, metric, value), which combines
+    map-side; a running sum over each group's distinct values, ordered, then
+    locates the middle position(s).  The window buffers rows on disk when a
+    group is very large, so a stage with a huge number of tasks cannot run a
+    task out of memory the way an in-memory value map could.
+    """
+    from pyspark.sql import Window
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
+                                for m in metrics])).alias("mv")
+    counts = (df.select(*keys, pairs).select(*keys, "mv.*").filter(F.col("v").isNotNull())
+              .groupBy(*keys, "metric", "v").agg(F.count(F.lit(1)).alias("c")))
+    group = [*keys, "metric"]
+    running = Window.partitionBy(*group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*group)
+    cum = counts.withColumn("upto", F.sum("c").over(running)).withColumn("n", F.sum("c").over(whole))
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.ceil((F.col("n") + 1) / 2)
+    per_metric = cum.groupBy(*group).agg(
+        ((F.min(F.when(F.col("upto") >= lo, F.col("v"))) + F.min(F.when(F.col("upto") >= hi, F.col("v"))))
+         / 2).alias("median"))
+    return per_metric.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("metric") == F.lit(m), F.col("median"))).alias(f"median_{m}") for m in metrics])
+
+
 def task_skew(tasks: DataFrame, factor: float = 5.0, approx_accuracy: int | None = None) -> DataFrame:
     """Per stage attempt: slowest task and largest shuffle read against the median.
 
-    The exact median interpolates between the two middle values.  With
-    ``approx_accuracy`` the median is ``percentile_approx`` (a sketch of
-    bounded size whose rank error is at most ``tasks / accuracy``), which
-    keeps memory flat for stages with very many tasks.
+    The exact median interpolates between the two middle values
+    (``exact_medians``).  With ``approx_accuracy`` the median is
+    ``percentile_approx`` (a sketch of bounded size whose rank error is at
+    most ``tasks / accuracy``), which needs no second pass.
     """
+    base = [F.count(F.lit(1)).alias("tasks"), F.max("run_ms").alias("max_run_ms"),
+            F.max("shuffle_read_bytes").alias("max_shuffle_read_bytes")]
     if approx_accuracy:
-        med_run = F.percentile_approx("run_ms", 0.5, approx_accuracy).cast("double")
-        med_read = F.percentile_approx("shuffle_read_bytes", 0.5, approx_accuracy).cast("double")
+        agg = tasks.groupBy(*STAGE_KEY).agg(
+            *base,
+            F.percentile_approx("run_ms", 0.5, approx_accuracy).cast("double").alias("median_run_ms"),
+            F.percentile_approx("shuffle_read_bytes", 0.5, approx_accuracy).cast("double")
+            .alias("median_shuffle_read_bytes"))
     else:
-        med_run = F.percentile("run_ms", F.lit(0.5)).cast("double")
-        med_read = F.percentile("shuffle_read_bytes", F.lit(0.5)).cast("double")
-    agg = tasks.groupBy(*STAGE_KEY).agg(
-        F.count(F.lit(1)).alias("tasks"), F.max("run_ms").alias("max_run_ms"),
-        med_run.alias("median_run_ms"), F.max("shuffle_read_bytes").alias("max_shuffle_read_bytes"),
-        med_read.alias("median_shuffle_read_bytes"))
+        medians = exact_medians(tasks, STAGE_KEY, ["run_ms", "shuffle_read_bytes"])
+        agg = tasks.groupBy(*STAGE_KEY).agg(*base).join(medians, list(STAGE_KEY))
     ratio = F.when(F.col("median_run_ms") != 0, F.col("max_run_ms") / F.col("median_run_ms"))
     return agg.select(
         *STAGE_KEY, F.col("tasks").cast("bigint"), F.col("max_run_ms").cast("bigint"), "median_run_ms",
