@@ -128,13 +128,16 @@ def exact_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) ->
         *[F.max(F.when(F.col("metric") == F.lit(m), F.col("median"))).alias(f"median_{m}") for m in metrics])
 
 
-def task_skew(tasks: DataFrame, factor: float = 5.0, approx_accuracy: int | None = None) -> DataFrame:
+def task_skew(tasks: DataFrame, factor: float = 5.0, approx_accuracy: int | None = None,
+              spillable_median: bool = False) -> DataFrame:
     """Per stage attempt: slowest task and largest shuffle read against the median.
 
-    The exact median interpolates between the two middle values
-    (``exact_medians``).  With ``approx_accuracy`` the median is
-    ``percentile_approx`` (a sketch of bounded size whose rank error is at
-    most ``tasks / accuracy``), which needs no second pass.
+    The exact median interpolates between the two middle values.  By default
+    it is Spark's ``percentile``, whose buffer holds a stage attempt's distinct
+    values (bounded by its task count, which the Spark driver itself tracks);
+    ``spillable_median`` uses ``exact_medians`` instead, which can spill.  With
+    ``approx_accuracy`` the median is ``percentile_approx`` (a sketch of
+    bounded size whose rank error is at most ``tasks / accuracy``).
     """
     base = [F.count(F.lit(1)).alias("tasks"), F.max("run_ms").alias("max_run_ms"),
             F.max("shuffle_read_bytes").alias("max_shuffle_read_bytes")]
@@ -144,9 +147,14 @@ def task_skew(tasks: DataFrame, factor: float = 5.0, approx_accuracy: int | None
             F.percentile_approx("run_ms", 0.5, approx_accuracy).cast("double").alias("median_run_ms"),
             F.percentile_approx("shuffle_read_bytes", 0.5, approx_accuracy).cast("double")
             .alias("median_shuffle_read_bytes"))
-    else:
+    elif spillable_median:
         medians = exact_medians(tasks, STAGE_KEY, ["run_ms", "shuffle_read_bytes"])
         agg = tasks.groupBy(*STAGE_KEY).agg(*base).join(medians, list(STAGE_KEY))
+    else:
+        agg = tasks.groupBy(*STAGE_KEY).agg(
+            *base,
+            F.percentile("run_ms", F.lit(0.5)).cast("double").alias("median_run_ms"),
+            F.percentile("shuffle_read_bytes", F.lit(0.5)).cast("double").alias("median_shuffle_read_bytes"))
     ratio = F.when(F.col("median_run_ms") != 0, F.col("max_run_ms") / F.col("median_run_ms"))
     return agg.select(
         *STAGE_KEY, F.col("tasks").cast("bigint"), F.col("max_run_ms").cast("bigint"), "median_run_ms",

@@ -88,3 +88,10 @@ def test_approx_median_rank_bound(spark, data_dir):
         positions = [i + 1 for i, v in enumerate(values) if v == r.median_run_ms]
         assert positions and min(abs(p - (n + 1) / 2) for p in positions) <= max(1, 0.01 * n)
         assert r.max_run_ms == exact[key].max_run_ms and r.tasks == exact[key].tasks
+
+
+def test_spillable_median_equals_percentile(spark, data_dir):
+    from curata.plans import diagnostics
+    from tests.conftest import rows_of
+    tasks = diagnostics.event_log_tasks(spark, f"{data_dir}/sf0.01")
+    assert rows_of(D.task_skew(tasks, spillable_median=True).collect()) == rows_of(D.task_skew(tasks).collect())
