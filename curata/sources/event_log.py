@@ -115,6 +115,7 @@ def events(lines: DataFrame) -> DataFrame:
 
 
 def ms_to_ts(c: Column) -> Column:
+    """Epoch milliseconds (as logged) to a timestamp."""
     return F.timestamp_millis(c)
 
 

@@ -25,10 +25,12 @@ MANIFESTS = "_manifests"
 
 
 def new_run_id() -> str:
+    """A sortable, unique id for one publishing run (UTC time plus a random suffix)."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def zone_path(root: str, zone: str) -> str:
+    """The folder of ``zone`` below an output root."""
     return f"{root.rstrip('/')}/{zone}"
 
 
@@ -78,5 +80,6 @@ class Publisher:
 
 
 def read_manifest(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """The manifest (run id, rows, time) last written for ``zone`` below ``root``."""
     path = zone_path(root, f"{MANIFESTS}/{zone.replace('/', '__')}")
     return spark.read.schema("run_id string, zone string, rows bigint, written_at timestamp").json(path)
