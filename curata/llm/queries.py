@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import near_duplicates, packing, token_files
+from curata.llm import near_duplicates, packing, repeated_spans, token_files
 from curata.llm.storage import new_folder
 from curata.sources.tables import read_table
 
@@ -35,3 +35,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share at least 80 % of their distinct 4-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), words=4)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every byte that lies in a repeated 400-byte string; per document, how much and what is left."""
+    docs = read_table(spark, root, "documents")
+    texts, spans = repeated_spans.repeated_spans(docs, length=400)
+    cut = docs.select(F.col("doc_id").alias("id"), "text").join(spans, "id").select(
+        "id", "spans", F.sha2(repeated_spans.kept_bytes("text", "spans"), 256).alias("kept"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return texts.join(cut, "id", "left").select(
+        F.col("id").alias("doc_id"), "n_bytes",
+        F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce(removed, F.lit(0))).alias("n_removed"),
+        F.when(F.col("copied"), 1).otherwise(F.coalesce(F.size("spans"), F.lit(0))).cast("long").alias("n_spans"),
+        F.when(F.col("copied"), F.sha2(F.lit(""), 256))
+        .otherwise(F.coalesce("kept", F.lower(F.hex("digest")))).alias("kept_sha256"))
