@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import near_duplicates, packing, repeated_spans, token_files
+from curata.llm import contamination, language, near_duplicates, packing, repeated_spans, token_files
 from curata.llm.storage import new_folder
 from curata.sources.tables import read_table
 
@@ -50,3 +50,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("copied"), 1).otherwise(F.coalesce(F.size("spans"), F.lit(0))).cast("long").alias("n_spans"),
         F.when(F.col("copied"), F.sha2(F.lit(""), 256))
         .otherwise(F.coalesce("kept", F.lower(F.hex("digest")))).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other values, and which item."""
+    return contamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; rows marked held_out took no part in training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, root, "documents")
+    model = language.train_language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
