@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, language, near_duplicates, packing, repeated_spans, token_files
+from curata.llm import (
+    contamination,
+    embedding_links,
+    language,
+    near_duplicates,
+    packing,
+    repeated_spans,
+    token_files,
+    warc,
+)
 from curata.llm.storage import new_folder
 from curata.sources.tables import read_table
 
@@ -64,3 +73,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def web_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives, read every record back, and list what it holds."""
+    index = warc.write_archives(read_table(spark, root, "pages"), new_folder(spark, "archives"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings linked by a cosine of at least 0.9."""
+    return embedding_links.embedding_groups(read_table(spark, root, "embeddings"), cosine=0.9)
