@@ -15,6 +15,7 @@ from curata.llm import (
     packing,
     repeated_spans,
     token_files,
+    toxicity,
     warc,
 )
 from curata.llm.storage import new_folder
@@ -84,3 +85,12 @@ def web_archive_records(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings linked by a cosine of at least 0.9."""
     return embedding_links.embedding_groups(read_table(spark, root, "embeddings"), cosine=0.9)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; rows marked held_out took no part in training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train_toxicity_model(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
