@@ -11,6 +11,7 @@ from curata.llm import (
     contamination,
     embedding_links,
     language,
+    main_text,
     near_duplicates,
     packing,
     repeated_spans,
@@ -94,3 +95,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, read_table(spark, root, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page without menus, adverts, notices, forms and comments."""
+    pages = read_table(spark, root, "pages")
+    text = main_text.main_text(F.col("html"), main_text.train_main_text_model(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
