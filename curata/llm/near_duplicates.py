@@ -170,20 +170,30 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
         ids, component, sizes, own = (np.asarray(table[c]) for c in ("id", "component", "n", "own"))
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
         i, j = table["i"][0].as_py(), table["j"][0].as_py()
-        a, b = [], []
+        a, b, above, below = ([np.empty(0, np.int64)] for _ in range(4))
         for x in range(len(ids)):
             with_x = np.flatnonzero((component > component[x]) & ((own != own[x]) | (i == j)))
             if len(with_x):
-                rest = sketches[with_x]
-                close = estimated_similarity((sketches[x] > rest).sum(1), (sketches[x] < rest).sum(1),
-                                             sizes[x], sizes[with_x]) >= least
-                a.append(np.full(close.sum(), ids[x]))
-                b.append(ids[with_x[close]])
-        return pa.table({"a": np.concatenate(a or [np.empty(0, np.int64)]),
-                         "b": np.concatenate(b or [np.empty(0, np.int64)])})
+                # Registers agree about as often as the sets do; half is far below any bar.
+                with_x = with_x[2 * (sketches[x] == sketches[with_x]).sum(axis=1) >= REGISTERS]
+                a.append(np.full(len(with_x), x))
+                b.append(with_x)
+                above.append((sketches[x] > sketches[with_x]).sum(axis=1))
+                below.append((sketches[x] < sketches[with_x]).sum(axis=1))
+        a, b, above, below = map(np.concatenate, (a, b, above, below))
+        return pa.table([ids[a], ids[b], above, below, sizes[a], sizes[b]], names=["a", "b", "above", "below", "n", "m"])
+
+    def likely(batches):
+        for batch in batches:
+            if len(batch):
+                above, below, n, m = (np.asarray(x) for x in batch.columns[2:])
+                close = estimated_similarity(above, below, n, m) >= least
+                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
 
     pairs = (dealt.select("bucket", "cell.i", "cell.j", "own", "id", "component", "n", "sketch")
-             .groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long"))
+             .groupBy("bucket", "i", "j")
+             .applyInArrow(compare, "a long, b long, above long, below long, n long, m long")
+             .mapInArrow(likely, "a long, b long"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
