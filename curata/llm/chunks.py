@@ -52,9 +52,6 @@ class WordEncoder:
         self.joined.encode_special_tokens = False
         self.special = {t.content: i for i, t in self.joined.get_added_tokens_decoder().items() if t.special}
         self.max_parts = max_parts
-        self._clear()
-
-    def _clear(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
         self.first, self.size = np.empty(1 << 18, np.int64), np.empty(1 << 18, np.int64)
@@ -105,15 +102,18 @@ class WordEncoder:
         lists = pc.split_pattern(marked, mark)
         coded = lists.flatten().dictionary_encode()
         parts = coded.dictionary.to_pylist()
-        if len(self.known) + len(parts) > self.max_parts:
-            self._clear()
-        known = self.known
+        known, full, used = self.known, len(self.known) >= self.max_parts, self.used
         new = [p for p in parts if p not in known]
         if new:
             self._learn(new)
         slot = np.fromiter((known[p] for p in parts), np.int64, len(parts))[np.asarray(coded.indices)]
 
-        sizes, offsets = self.size[slot], np.asarray(lists.offsets, dtype=np.int64)
+        first, sizes, sentence_end = self.first[slot], self.size[slot], self.ends[slot]
+        if full:  # what came first is frequent and stays; the rest makes room
+            for part in new:
+                del known[part]
+            self.used = used
+        offsets = np.asarray(lists.offsets, dtype=np.int64)
         part_ends = np.concatenate([[0], np.cumsum(sizes)])
         n_texts = len(texts)
         bounds = part_ends[offsets - offsets[0]] + np.arange(n_texts + 1)  # one end id after each text
@@ -122,5 +122,5 @@ class WordEncoder:
         to = part_ends[:-1] + text_of
         flat = np.ones(len(out), bool)
         flat[bounds[1:] - 1] = False
-        out[flat] = self.ids[np.repeat(self.first[slot] - part_ends[:-1], sizes) + np.arange(part_ends[-1])]
-        return out, bounds, (to + sizes)[self.ends[slot]]
+        out[flat] = self.ids[np.repeat(first - part_ends[:-1], sizes) + np.arange(part_ends[-1])]
+        return out, bounds, (to + sizes)[sentence_end]
