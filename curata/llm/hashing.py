@@ -12,7 +12,7 @@ _POWERS: dict[str, np.ndarray] = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse."""
-    if len(_POWERS.get("up", ())) < n:
+    if len(_POWERS.get("up", ())) < max(n, 1):
         size = max(n, 1 << 20)
         for name, x in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, x, np.uint64)

@@ -145,9 +145,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     # Each half is measured with the dictionaries of the other half.
     counts = np.ones((2, LARGEST + 1)) * np.array([[0.5], [0.02]])
     for half in (0, 1):
-        model = _dictionaries(pick(rows[half::2], 1), pick(rows[half::2], 0))
-        for y, words in rows[1 - half::2]:
-            counts[y, min(max([0, *model.distances(list(words))]), LARGEST)] += 1
+        model = _dictionaries(pick(rows, 1)[half::2], pick(rows, 0)[half::2])
+        for y in (0, 1):
+            for words in pick(rows, y)[1 - half::2]:
+                counts[y, min(max([0, *model.distances(list(words))]), LARGEST)] += 1
     # The sample holds the classes in other shares than the labels do.
     full = {r["label"]: r["count"] for r in labels.groupBy(F.col(label).alias("label")).count().collect()}
     weights = np.array([full.get(y, 0) / max(len(pick(rows, y)), 1) for y in (0, 1)])
