@@ -1,42 +1,18 @@
-"""Numeric helpers: exact money sums and strict text-to-number parsing."""
+"""Strict text-to-number parsing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = float("inf")
-
 # A decimal number with optional sign, point and exponent, nothing else.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_money_sum(c, scale: int = 2) -> Column:
-    """Sum of a money column that does not depend on row order.
-
-    Finite values are summed as whole units of ``10**-scale`` (cents by
-    default) in a 64-bit integer, then divided once, so the result is the
-    same for any partitioning.  IEEE rules decide the special values: NaN
-    anywhere (or both infinities) gives NaN, one infinity gives it.  NULLs
-    are ignored; all-NULL input gives NULL.
-    """
-    x = _col(c)
-    factor = float(10 ** scale)
-    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(_INF)), x)
-    units = F.sum(F.round(finite * F.lit(factor), 0).cast("bigint"))
-    has_nan = F.bool_or(F.isnan(x))
-    has_pos = F.bool_or(x == F.lit(_INF))
-    has_neg = F.bool_or(x == F.lit(-_INF))
-    return (F.when(has_nan | (has_pos & has_neg), F.lit(float("nan")))
-            .when(has_pos, F.lit(_INF))
-            .when(has_neg, F.lit(-_INF))
-            .otherwise(units.cast("double") / F.lit(factor)))
-
-
 def parse_decimal_text(c) -> Column:
     """Text to double under a strict rule.
 

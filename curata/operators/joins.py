@@ -1,9 +1,7 @@
 """Joins of a fact table to a dimension, with an explicit choice of strategy.
 
-``auto`` broadcasts the dimension only after proving it is small: a bounded
-``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows, so the
-check is cheap whatever the table's size, and a dimension over the bound
-falls back to a shuffle join.  Keys of different integer widths are
+``auto`` gives no hint: Spark broadcasts the dimension if its size in bytes is
+below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.  Keys of different integer widths are
 compared by value (the narrower side is widened).
 """
 
@@ -18,34 +16,24 @@ from curata.functions.salting import row_salt
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "shuffle_merge")
 
-# Largest dimension (rows) that auto mode will broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _dim_side(dim: DataFrame, dim_key: str, key_alias: str) -> DataFrame:
     others = [c for c in dim.columns if c != dim_key]
     return dim.select(F.col(dim_key).alias(key_alias), *others)
 
 
-def _hinted(dim: DataFrame, strategy: str, max_rows: int) -> DataFrame:
+def _hinted(dim: DataFrame, strategy: str) -> DataFrame:
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {STRATEGIES}")
     if strategy == "broadcast":
         return F.broadcast(dim)
     if strategy == "auto":
-        return F.broadcast(dim) if has_at_most(dim, max_rows) else dim.hint("merge")
+        return dim
     return dim.hint(strategy)
 
 
 def enrich(fact: DataFrame, dim: DataFrame, fact_key: str = "product_id",
            dim_key: str = "product_id", how: str = "left", strategy: str = "auto",
-           keep_dim_key: str | None = None,
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+           keep_dim_key: str | None = None) -> DataFrame:
     """Attach the dimension's non-key columns to each fact row.
 
     ``strategy`` picks the physical join: ``broadcast`` (dimension sent whole
@@ -55,7 +43,7 @@ def enrich(fact: DataFrame, dim: DataFrame, fact_key: str = "product_id",
     the matched dimension key (NULL when unmatched).
     """
     kalias = "__dim_key"
-    d = _hinted(_dim_side(dim, dim_key, kalias), strategy, max_broadcast_rows)
+    d = _hinted(_dim_side(dim, dim_key, kalias), strategy)
     dtype = dim.schema[dim_key].dataType
     joined = fact.join(d, F.col(fact_key).cast(dtype) == F.col(kalias), how)
     extra = [F.col(kalias).alias(keep_dim_key)] if keep_dim_key else []
@@ -109,25 +97,20 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str = "product_id",
     return joined.select(*[salted_fact[f"`{c}`"] for c in fact.columns], *others)
 
 
-MAX_BANDS = 10_000
-
-
 def band_join(fact: DataFrame, bands: DataFrame, value: str,
-              lower: str = "lower", upper: str = "upper", max_bands: int = MAX_BANDS) -> DataFrame:
+              lower: str = "lower", upper: str = "upper") -> DataFrame:
     """Attach the band whose ``lower <= value < upper`` (NULL upper = unbounded; NaN: none).
 
-    A non-equi join: the band table is a small parameter list, broadcast to
-    every task, so the fact side is never shuffled.
+    A non-equi join: a short band table goes to every task, so the fact side
+    isn't shuffled.
     """
-    if not has_at_most(bands, max_bands):
-        raise ValueError(f"band_join broadcasts its bands; more than {max_bands} given")
     v = F.col(value)
     # NaN compares above every number in Spark; it belongs to no band.
     cond = ~F.isnan(v) & (v >= bands[lower]) & (bands[upper].isNull() | (v < bands[upper]))
-    return fact.join(F.broadcast(bands), cond, "inner")
+    return fact.join(bands, cond, "inner")
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "inner",
-            strategy: str = "auto", max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+            strategy: str = "auto") -> DataFrame:
     """Generic join with a strategy hint on the right side."""
-    return left.join(_hinted(right, strategy, max_broadcast_rows), on, how)
+    return left.join(_hinted(right, strategy), on, how)

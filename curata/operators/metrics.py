@@ -7,14 +7,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.functions.numbers import exact_money_sum
-
 
 def revenue_by(df: DataFrame, by: Sequence[str], measure: str = "amount",
                count_name: str = "order_count", total_name: str = "total_amount") -> DataFrame:
-    """Row count and exact money total per group (partial + final hash aggregate)."""
+    """Row count and total per group (partial + final hash aggregate)."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name),
-                               exact_money_sum(measure).alias(total_name))
+                               F.sum(measure).alias(total_name))
 
 
 def top_groups(df: DataFrame, k: int, order_by: Sequence, rank_name: str = "rank") -> DataFrame:

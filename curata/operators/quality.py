@@ -8,9 +8,9 @@ Scale notes.  Dedup keeps the first row per key with an aggregate
 (``min`` of a struct ordered by the tie-break columns), which combines
 partially on the map side: a key holding a third of all rows shrinks to one
 row per map task before the shuffle, unlike a window that would sort all of
-that key's rows in one task.  The copies that lose are found by an anti-join
-on a row tag taken at the scan, which hashes uniformly however skewed the
-business keys are.
+that key's rows in one task.  The same aggregate counts the copies, so only keys that repeat are
+joined back to find the copies that lose; rows are told apart by a tag taken at
+the scan.
 """
 
 from __future__ import annotations
@@ -39,9 +39,7 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 _ROW_TAG = "__row_tag"
-
-# Largest number of losing copies fetched by a broadcast semi-join of their row tags.
-MAX_BROADCAST_LOSERS = 20_000_000
+_COPIES = "__copies"
 
 
 class QualityGateError(RuntimeError):
@@ -110,16 +108,19 @@ def tag_reasons(df: DataFrame, rules: Sequence[Rule] = ORDER_SPLIT_RULES) -> Dat
     return df.withColumn("reasons", reasons_column(rules))
 
 
-def keep_first(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+def keep_first(df: DataFrame, key: str, order_by: Sequence[str], copies: str | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the smallest by ``order_by`` (NULLs first).
 
     Implemented as ``groupBy(key).agg(min(struct(order_by..., rest...)))`` so
-    that hot keys are combined map-side before the shuffle.
+    that hot keys are combined map-side before the shuffle.  ``copies`` names a
+    column for the number of rows that each key had.
     """
     rest = [c for c in df.columns if c != key and c not in order_by]
     first = F.min(F.struct(*[F.col(f"`{c}`") for c in list(order_by) + rest])).alias("__first")
-    return (df.groupBy(key).agg(first)
-            .select(*[F.col(key) if c == key else F.col(f"__first.`{c}`").alias(c) for c in df.columns]))
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    return (df.groupBy(key).agg(first, *counted)
+            .select(*[F.col(key) if c == key else F.col(f"__first.`{c}`").alias(c) for c in df.columns],
+                    *([copies] if copies else [])))
 
 
 def dedup_first_arrival(df: DataFrame, key: str = "order_id",
@@ -143,19 +144,13 @@ class Split:
     columns: list = field(default_factory=list, repr=False)
     duplicate_reason: str = DUPLICATE_REASON
     tagged_with_tag: DataFrame | None = field(default=None, repr=False)
+    key: str = "order_id"
 
-    def persist(self, level=None, max_broadcast_losers: int = MAX_BROADCAST_LOSERS) -> "Split":
-        """Share one dedup between the clean and quarantine outputs.
-
-        With the kept rows cached, the losing copies are found by anti-joining
-        only the row tags (a narrow shuffle); when their count is proven small
-        they are fetched with a broadcast semi-join, so the full valid rows
-        are never shuffled a second time.
-        """
+    def persist(self, level=None) -> "Split":
+        """Share one dedup between the clean and quarantine outputs."""
         from pyspark import StorageLevel
         kept = self.kept.persist(level or StorageLevel.MEMORY_AND_DISK)
-        return _assemble(self.tagged_with_tag, kept, self.columns, self.duplicate_reason,
-                         max_broadcast_losers=max_broadcast_losers)
+        return _assemble(self.tagged_with_tag, kept, self.columns, self.duplicate_reason, self.key)
 
     def unpersist(self) -> None:
         self.kept.unpersist()
@@ -174,8 +169,9 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
     cols = df.columns
     tagged = tag_reasons(with_row_tag(df), rules)
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    kept = keep_first(valid, key, _with_batch(order_by, cols) + [_ROW_TAG])
-    return _assemble(tagged, kept, cols, duplicate_reason)
+    order = [c for c in _with_batch(order_by, cols) if c in cols]
+    kept = keep_first(valid, key, order + [_ROW_TAG], copies=_COPIES)
+    return _assemble(tagged, kept, cols, duplicate_reason, key)
 
 
 def with_row_tag(df: DataFrame) -> DataFrame:
@@ -195,21 +191,15 @@ def with_row_tag(df: DataFrame) -> DataFrame:
                                                 F.monotonically_increasing_id().alias("row")))
 
 
-def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str,
-              max_broadcast_losers: int | None = None) -> Split:
-    valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    losers = None
-    if max_broadcast_losers:
-        tags = valid.select(_ROW_TAG).join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
-        if tags.limit(max_broadcast_losers + 1).count() <= max_broadcast_losers:
-            losers = valid.join(F.broadcast(tags), _ROW_TAG, "left_semi")
-    if losers is None:
-        losers = valid.join(kept.select(_ROW_TAG), _ROW_TAG, "left_anti")
+def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str, key: str) -> Split:
+    repeated = kept.filter(F.col(_COPIES) > 1).select(key, F.col(_ROW_TAG).alias("__kept_tag"))
+    losers = (tagged.filter(F.size("reasons") == 0).drop("reasons").join(repeated, key)
+              .filter(F.col(_ROW_TAG) != F.col("__kept_tag")).drop("__kept_tag"))
     dups = losers.withColumn("reasons", F.array(F.lit(duplicate_reason)))
     broken = tagged.filter(F.size("reasons") > 0)
     quarantine = broken.unionByName(dups).select(*cols, "reasons")
     return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(_ROW_TAG), kept=kept,
-                 columns=list(cols), duplicate_reason=duplicate_reason, tagged_with_tag=tagged)
+                 columns=list(cols), duplicate_reason=duplicate_reason, tagged_with_tag=tagged, key=key)
 
 
 def clean_rows(df: DataFrame, key: str = "order_id",

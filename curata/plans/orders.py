@@ -14,13 +14,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions.numbers import exact_money_sum
-from curata.functions.rules import ALLOWED_COUNTRIES, ORDER_CHECK_RULES
+from curata.functions.rules import ALLOWED_COUNTRIES, DUPLICATE_REASON, ORDER_CHECK_RULES
 from curata.operators import joins, layout, quality, schema
 from curata.operators.metrics import revenue_by, top_groups
 from curata.plans import inputs
 from curata.plans.inputs import CONTRACT_COLUMNS
-from curata.session import output_root
+from curata.session import output_root, shared_dir
 from curata.sources.zones import (ZONE_AGGREGATES, ZONE_CLEAN, ZONE_QUALITY, ZONE_QUARANTINE,
                                   Publisher)
 
@@ -192,11 +191,13 @@ def quality_on_write_single_pass(spark: SparkSession, root: str, out_root: str |
 
 def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows per reason, and how many have it as their only reason."""
-    q = quality.split_clean_quarantine(inputs.aligned_landing(spark, root)).quarantine
-    return (q.select(F.explode("reasons").alias("reason"), F.size("reasons").alias("n"))
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                 F.count_if(F.col("n") == 1).cast("bigint").alias("only_reason")))
+    aligned = inputs.aligned_landing(spark, root)
+    broken = (quality.tag_reasons(aligned).select(F.explode("reasons").alias("reason"), F.size("reasons").alias("n"))
+              .groupBy("reason").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("n") == 1).alias("only_reason")))
+    copies = F.col("quarantined_as_duplicate")
+    repeats = (quality.split_counts(aligned).where(copies > 0)
+               .select(F.lit(DUPLICATE_REASON).alias("reason"), copies.alias("rows"), copies.alias("only_reason")))
+    return broken.unionByName(repeats)
 
 
 def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -205,10 +206,15 @@ def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
     A row with several reasons counts once under each; ``share`` is the
     batch's quarantined rows with that reason over all its landed rows.
     """
-    split = quality.split_clean_quarantine(inputs.aligned_landing(spark, root))
-    totals = inputs.landing(spark, root).groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    per = (split.quarantine.select("batch_id", F.explode("reasons").alias("reason"))
-           .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    tagged = quality.tag_reasons(inputs.aligned_landing(spark, root))
+    totals = tagged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"),
+                                            F.count_if(F.size("reasons") == 0).alias("valid"))
+    kept = inputs.clean_landing(spark, root).groupBy("batch_id").agg(F.count(F.lit(1)).alias("kept"))
+    repeats = (totals.join(kept, "batch_id", "left")
+               .select("batch_id", F.lit(DUPLICATE_REASON).alias("reason"),
+                       (F.col("valid") - F.coalesce("kept", F.lit(0))).alias("rows")).where("rows > 0"))
+    per = (tagged.select("batch_id", F.explode("reasons").alias("reason"))
+           .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(repeats))
     return per.join(totals, "batch_id").select(
         F.col("batch_id").cast("int"), "reason", F.col("rows").cast("bigint"),
         (F.col("rows") / F.col("batch_rows")).alias("share"))
@@ -256,9 +262,9 @@ def late_revenue_by_batch(spark: SparkSession, root: str, grace_hours: float = 2
     late = _late(grace_hours)
     return clean.groupBy("batch_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        exact_money_sum("amount").alias("total_amount"),
+        F.sum("amount").alias("total_amount"),
         F.count_if(late).cast("bigint").alias("late_orders"),
-        F.coalesce(exact_money_sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"))
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"))
 
 
 def distinct_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -278,8 +284,14 @@ def _clean_contract(spark: SparkSession, root: str) -> DataFrame:
     return inputs.clean_landing(spark, root, carry=("ingested_at",)).select(*CONTRACT_COLUMNS)
 
 
+def _clean_once(spark: SparkSession, root: str) -> DataFrame:
+    """Clean orders written to the checkpoint folder, for jobs that go over them more than once."""
+    shared_dir(spark)
+    return _clean_contract(spark, root).checkpoint()
+
+
 def enrich_orders_with_category(spark: SparkSession, root: str) -> DataFrame:
-    """Clean orders with their product category; the product table is broadcast after a size check."""
+    """Clean orders with their product category; the small product table is broadcast."""
     return joins.enrich(_clean_contract(spark, root), inputs.products(spark, root), how="left",
                         strategy="auto")
 
@@ -292,8 +304,12 @@ def orders_products_inner_join(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_products_full_join(spark: SparkSession, root: str) -> DataFrame:
     """Full outer join of clean orders and products (unmatched on either side kept)."""
-    return joins.enrich(_clean_contract(spark, root), inputs.products(spark, root), how="full",
-                        strategy="merge", keep_dim_key="product_key")
+    clean, products = _clean_contract(spark, root), inputs.products(spark, root)
+    # A full join would put a hot product's orders in one task.
+    ordered = joins.enrich(clean, products, how="left", keep_dim_key="product_key")
+    used = clean.select(F.col("product_id").cast(products.schema["product_id"].dataType)).distinct()
+    unordered = products.join(used, "product_id", "left_anti").withColumnRenamed("product_id", "product_key")
+    return ordered.unionByName(unordered, allowMissingColumns=True)
 
 
 def product_order_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -326,15 +342,13 @@ def enrich_shuffle_hash(spark: SparkSession, root: str) -> DataFrame:
 def salted_enrich_join(spark: SparkSession, root: str, buckets: int = 64,
                        min_share: float = HOT_SHARE) -> DataFrame:
     """Same rows as the plain enrichment, with hot products spread over salt buckets."""
-    return joins.salted_join(_clean_contract(spark, root), inputs.products(spark, root),
+    return joins.salted_join(_clean_once(spark, root), inputs.products(spark, root),
                              buckets=buckets, how="left", min_share=min_share)
 
 
 def skew_split_shuffle_join(spark: SparkSession, root: str) -> DataFrame:
     """Same rows as the plain enrichment, through a shuffle join whose skewed
     partitions adaptive execution may split at run time."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return joins.enrich(_clean_contract(spark, root), inputs.products(spark, root), how="left",
                         strategy="shuffle_merge")
 
@@ -387,11 +401,11 @@ DEFAULT_BANDS = (("small", 0.0, 50.0), ("medium", 50.0, 200.0), ("large", 200.0,
 
 def orders_by_amount_band(spark: SparkSession, root: str, bands: Sequence = DEFAULT_BANDS) -> DataFrame:
     """Clean orders placed in amount bands by a range condition, totalled per band."""
-    band_df = spark.createDataFrame(list(bands), "band string, lower double, upper double")
+    band_df = spark.createDataFrame([(b, float(x), None if y is None else float(y)) for b, x, y in bands], "band string, lower double, upper double")
     clean = _clean_contract(spark, root).select("amount")
     banded = joins.band_join(clean, band_df, "amount")
     agg = banded.groupBy("band").agg(F.count(F.lit(1)).alias("orders"),
-                                     exact_money_sum("amount").alias("total_amount"))
+                                     F.sum("amount").alias("total_amount"))
     return (band_df.select("band").join(agg, "band", "left")
             .select("band", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("total_amount", F.lit(0.0)).alias("total_amount")))
@@ -420,10 +434,7 @@ def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_histogram_by_product(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """Rows per partition after hash-partitioning clean orders into n by product_id."""
-    clean = _clean_contract(spark, root)
-    before = layout.partition_count(clean)
-    parted = layout.repartition_by(clean, n, ["product_id"])
-    log.info("partitions before %d, after %d", before, layout.partition_count(parted))
+    parted = layout.repartition_by(_clean_contract(spark, root), n, ["product_id"])
     return layout.partition_histogram(parted).select(F.col("partition_id").cast("int"),
                                                      F.col("rows").cast("bigint"))
 
@@ -441,7 +452,7 @@ def skew_profile(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
 def salted_repartition(spark: SparkSession, root: str, buckets: int = 64, n: int = 8,
                        min_share: float = HOT_SHARE) -> DataFrame:
     """Clean orders with a salt, laid out by (product_id, salt) so hot products spread."""
-    clean = _clean_contract(spark, root)
+    clean = _clean_once(spark, root)
     hot = joins.hot_values(clean, "product_id", min_share)
     return layout.salted_repartition(clean, "product_id", hot, buckets, n,
                                      salt_columns=CONTRACT_COLUMNS)
@@ -475,7 +486,7 @@ def choose_salt_buckets(spark: SparkSession, root: str, n: int = 8, tolerance: f
     hash; ``chosen`` marks the smallest count meeting the tolerance (or the
     best one when none does).
     """
-    clean = _clean_contract(spark, root)
+    clean = _clean_once(spark, root)
     hot = joins.hot_values(clean, "product_id", min_share)
     trials = layout.salt_bucket_trials(clean, "product_id", hot, candidates, n,
                                        salt_columns=CONTRACT_COLUMNS)

@@ -11,12 +11,7 @@ from __future__ import annotations
 
 
 def money_sum(x: str) -> str:
-    """Exact sum of a 2-decimal money column: whole cents in an integer, NaN/inf by IEEE rules."""
-    finite = f"CASE WHEN NOT isnan({x}) AND NOT isinf({x}) THEN {x} END"
-    return (f"(CASE WHEN bool_or(isnan({x})) OR (bool_or({x} = 'inf'::DOUBLE) AND bool_or({x} = '-inf'::DOUBLE)) "
-            f"THEN 'NaN'::DOUBLE WHEN bool_or({x} = 'inf'::DOUBLE) THEN 'inf'::DOUBLE "
-            f"WHEN bool_or({x} = '-inf'::DOUBLE) THEN '-inf'::DOUBLE "
-            f"ELSE CAST(SUM(CAST(round(({finite}) * 100) AS BIGINT)) AS DOUBLE) / 100.0 END)")
+    return f"SUM({x})"
 
 
 ALLOWED = "('US', 'IN', 'UK', 'CA')"

@@ -10,7 +10,6 @@ is then recorded as the session's checkpoint folder.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,12 +63,12 @@ def shared_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, job: str) -> str:
     """Where a job publishes its zones when the caller names no root.
 
-    ``curata.output.root`` wins; otherwise a per-job folder below the shared
-    checkpoint folder.  Each call returns a fresh run folder so that two runs
-    never overwrite each other's zones half-way.
+    ``curata.output.root`` wins; otherwise the shared checkpoint folder.  The
+    folder is the same for every run of a job, so a run replaces the last one's
+    zones.
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or f"{shared_dir(spark)}/zones"
-    return f"{base.rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/{job}"
 
 
 def input_bytes(spark: SparkSession, *paths: str) -> int:

@@ -8,8 +8,7 @@ of failing the job.  Nested plan trees are kept as their raw JSON text.
 
 Lines collected twice are dropped by an aggregate on (log_file, line_no),
 which combines copies map-side.  Every event gets the ``app_id`` of its
-file's ApplicationStart; the file -> app map has one row per log file and
-is broadcast only when it passes a bounded size check.
+run's ApplicationStart.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.operators.joins import has_at_most
-
 SQL_PREFIX = "org.apache.spark.sql.execution.ui."
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
@@ -70,9 +67,6 @@ EVENT_SCHEMA = _st(
     (CORRUPT, _S),
 )
 
-# Largest number of log files whose app-id map is broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (log_file, line_no) with ``copies``, the number of rows collected."""
@@ -80,6 +74,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
             .agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("copies")))
 
 
+# In brackets, text after the object is an error; a field of another type than expected isn't.
+_ONE_OBJECT = ("size(try_variant_get(try_parse_json('[' || line || ']'), '$', 'array<variant>')) = 1 AND "
+               "schema_of_variant(variant_get(try_parse_json('[' || line || ']'), '$[0]', 'variant')) LIKE 'OBJECT<%'")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse distinct lines: adds ``e`` (the event struct), ``event`` (text
     Event name or NULL) and ``valid`` (the line is a JSON object)."""
@@ -87,30 +86,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = distinct_lines(lines).withColumn("e", e)
     is_text = F.expr("schema_of_variant(e.Event)") == F.lit("STRING")
     return (parsed
-            .withColumn("valid", F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull())
+            .withColumn("valid", F.col("e").isNotNull() & F.coalesce(F.expr(_ONE_OBJECT), F.lit(False)))
             .withColumn("event", F.when(F.col("valid") & is_text,
                                         F.expr("variant_get(e.Event, '$', 'string')"))))
 
 
-def with_app_id(parsed: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Usable events of files that have an ApplicationStart, tagged with its App ID.
+def with_app_id(parsed: DataFrame) -> DataFrame:
+    """Usable events of runs that have an ApplicationStart, tagged with its App ID.
 
-    ``files`` (one column of log-file names) bounds the size of the
-    file -> app map; it is cheap to count because it reads one column.
+    A rolled log is a folder ``eventlog_v2_...`` whose first file alone has the
+    start; a log of one file stands for itself.
     """
-    usable = parsed.filter(F.col("event").isNotNull())
+    run = F.coalesce(F.nullif(F.regexp_extract("log_file", r"^(.*/)?eventlog_v2_[^/]+/", 0), F.lit("")), "log_file")
+    usable = parsed.filter(F.col("event").isNotNull()).withColumn("__run", run)
     apps = (usable.filter(F.col("event") == APP_START)
-            .groupBy("log_file").agg(F.min(F.col("e.`App ID`")).alias("app_id"))
+            .groupBy("__run").agg(F.min(F.col("e.`App ID`")).alias("app_id"))
             .filter(F.col("app_id").isNotNull()))
-    bound = files if files is not None else apps
-    if has_at_most(bound.distinct(), MAX_BROADCAST_FILES):
-        apps = F.broadcast(apps)
-    return usable.join(apps, "log_file", "inner")
+    return usable.join(apps, "__run", "inner").drop("__run")
 
 
 def events(lines: DataFrame) -> DataFrame:
     """Parsed, deduplicated, app-tagged events: log_file, line_no, app_id, event, e."""
-    return (with_app_id(parse_lines(lines), lines.select("log_file"))
+    return (with_app_id(parse_lines(lines))
             .select("log_file", "line_no", "app_id", "event", "e"))
 
 
@@ -155,10 +152,6 @@ def task_rows(ev: DataFrame) -> DataFrame:
     return ev.filter(F.col("event") == TASK_END).select("app_id", *task_fields())
 
 
-# Largest number of file splits whose line offsets are broadcast back to the lines.
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
     """Read Spark event-log files as (log_file, line_no, line).
 
@@ -166,8 +159,12 @@ def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
     and single-file logs both work.  ``log_file`` is the path relative to
     ``root`` (default: ``path``).  Plain files go through Spark's splittable
     text reader; ``.zstd`` files (the default codec of rolling logs) are
-    decompressed file by file.  Other codecs are skipped.
+    decompressed file by file.  Logs in other codecs raise an error.
     """
+    other = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{lz4,lzf,snappy}*").load(path).select("path").first())
+    if other:
+        raise ValueError(f"only plain and zstd event logs can be read, not {other[0]}")
     base = (root or path).rstrip("/")
     plain = _read_plain_lines(spark, path)
     packed = _read_zstd_lines(spark, path)
@@ -178,10 +175,6 @@ def read_log_files(spark, path: str, root: str | None = None) -> DataFrame:
             .select(rel.alias("log_file"), F.col("line_no").cast("bigint"), "line"))
 
 
-# Compressed event-log codecs other than zstd; such files are not read.
-SKIPPED_CODECS = (".lz4", ".lzf", ".snappy", ".zstd")
-
-
 def _read_plain_lines(spark, path: str) -> DataFrame:
     """Exact 1-based line numbers without putting a whole file into one task.
 
@@ -196,15 +189,10 @@ def _read_plain_lines(spark, path: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("pos"),
                    F.col("value").alias("line")))
-    skipped = F.lit(False)
-    for ext in SKIPPED_CODECS:
-        skipped = skipped | F.col("path").endswith(ext) | F.col("path").contains(ext + ".")
-    raw = raw.filter(~skipped)
+    raw = raw.filter(~F.col("path").rlike(r"\.zstd(\.[^/]*)?$"))
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
-    if has_at_most(splits.select("path", "block"), MAX_BROADCAST_SPLITS):
-        offsets = F.broadcast(offsets)
     return (raw.join(offsets, ["path", "block"])
             .select("path", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "line"))
 
@@ -229,15 +217,12 @@ def _zstd_file_lines(batches):
             reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
             text = io.TextIOWrapper(reader, encoding="utf-8", errors="replace")
             rows, n = [], 0
-            try:
-                for line in text:
-                    n += 1
-                    rows.append((file_path, n, line.rstrip("\r\n")))
-                    if len(rows) >= _CHUNK_LINES:
-                        yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
-                        rows = []
-            except zstandard.ZstdError:
-                pass
+            for line in text:
+                n += 1
+                rows.append((file_path, n, line.rstrip("\r\n")))
+                if len(rows) >= _CHUNK_LINES:
+                    yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
+                    rows = []
             if rows:
                 yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
 

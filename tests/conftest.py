@@ -43,7 +43,7 @@ def duck(folder: str):
 
 def norm(v):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):

@@ -93,3 +93,28 @@ def test_compressed_rolling_log(spark, default_log_dir):
         assert [got[(name, i + 1)] for i in range(len(want))] == want
     app = D.application_summary(L.events(lines)).first()
     assert app.app_name == "logged-run" and app.finished and app.tasks > 0
+
+
+def test_rolled_log_keeps_later_files(spark):
+    # Made-up log lines: only the first file of a rolled log names the application.
+    start = '{"Event":"SparkListenerApplicationStart","App ID":"a1"}'
+    task = '{"Event":"SparkListenerTaskEnd","Stage ID":3,"Task Info":{"Task ID":7}}'
+    lines = spark.createDataFrame([("eventlog_v2_a1/events_1_a1", 1, start), ("eventlog_v2_a1/events_2_a1", 1, task)],
+                                  "log_file string, line_no bigint, line string")
+    row = L.task_rows(L.events(lines)).first()
+    assert (row.app_id, row.stage_id, row.task_id) == ("a1", 3, 7)
+
+
+def test_only_whole_objects_are_valid_lines(spark):
+    cases = {'{"Event":"X"}': True, '{"Event":"X","Timestamp":"text"}': True, '{"Event":"X"} more': False,
+             '{"Event":"X"},{}': False, '[1]': False, '{"Event"': False, "": False, "{}": True, "3": False}
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(cases)],
+                                  "log_file string, line_no bigint, line string")
+    got = {r.line: r.valid for r in L.parse_lines(lines).select("line", "valid").collect()}
+    assert got == cases
+
+
+def test_unreadable_codec_is_an_error(spark, tmp_path):
+    (tmp_path / "events_1_a.lz4").write_bytes(b"made up")
+    with pytest.raises(ValueError, match="lz4"):
+        L.read_log_files(spark, str(tmp_path))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curata.functions.numbers import exact_money_sum, parse_decimal_text
+from curata.functions.numbers import parse_decimal_text
 from curata.functions.salting import hash_partition
+from curata.operators.metrics import revenue_by
 from curata.operators import joins, layout
 
 
@@ -35,10 +36,15 @@ def test_strategies_same_rows(fact, dim, strategy, node):
     assert node in _plan(out)
 
 
-def test_auto_falls_back_to_shuffle_join_when_dimension_is_large(fact, dim):
-    out = joins.enrich(fact, dim, strategy="auto", max_broadcast_rows=10)
-    assert sorted(out.collect()) == sorted(joins.enrich(fact, dim).collect())
-    assert "SortMergeJoin" in _plan(out)
+def test_auto_leaves_the_choice_to_table_sizes(spark, fact, dim):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = joins.enrich(fact, dim, strategy="auto")
+        assert sorted(out.collect()) == sorted(joins.enrich(fact, dim, strategy="broadcast").collect())
+        assert "SortMergeJoin" in _plan(out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -93,17 +99,16 @@ def test_hot_keys_and_skew_profile(fact):
     assert prof["customer_id"].min_max_over_mean < 1.2
 
 
-def test_exact_money_sum(spark):
-    df = spark.createDataFrame([(g, v) for g, v in [("a", 0.1), ("a", 0.2), ("b", float("nan")), ("b", 1.0),
-                                                    ("c", float("inf")), ("c", 1.0), ("d", None)]],
-                               "g string, v double")
-    got = {r.g: r.s for r in df.groupBy("g").agg(exact_money_sum("v").alias("s")).collect()}
-    assert got["a"] == 0.3 and got["b"] != got["b"] and got["c"] == float("inf") and got["d"] is None
+def test_totals_are_plain_sums(spark):
+    df = spark.createDataFrame([("small", 0.004)] * 1000 + [("large", 1e17), ("large", 1e17), ("none", None)],
+                               "g string, amount double")
+    got = {r.g: r.total_amount for r in revenue_by(df, ["g"]).collect()}
+    assert got["small"] == pytest.approx(4.0) and got["large"] == 2e17 and got["none"] is None
 
 
 def test_parse_decimal_text(spark):
     cases = [("123.45", 123.45), (" 7.5 ", 7.5), ("-12.30", -12.3), ("1e3", 1000.0), ("1,234.50", None),
-             ("x", None), ("", None), (None, None), (".5", 0.5), ("Infinity", None)]
+             ("x", None), ("12.5\n", None), ("", None), (None, None), (".5", 0.5), ("Infinity", None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "t string")
     got = [r[0] for r in df.select(parse_decimal_text("t")).collect()]
     assert got == [e for _, e in cases]

@@ -81,3 +81,21 @@ def test_shuffle_partitions_follow_input_size(spark, data_dir):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_conforming_source_passes_the_strict_check(spark, sf0001, tmp_path):
+    from curata.plans import orders
+
+    inputs.landing(spark, sf0001).select(*CONTRACT_COLUMNS).write.parquet(str(tmp_path / "in/order_landing.parquet"))
+    inputs.feed_v2(spark, sf0001).write.parquet(str(tmp_path / "in/order_feed_v2.parquet"))
+    rejected = orders.strict_schema_check(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert {r.source for r in rejected.collect()} == {"feed_v2"}
+    zones = [spark.read.parquet(str(tmp_path / "out/landing" / z)).count() for z in (ZONE_CLEAN, ZONE_QUARANTINE)]
+    assert sum(zones) == inputs.landing(spark, sf0001).count()
+
+
+def test_a_second_run_replaces_the_zones(spark, sf0001):
+    from curata.plans import orders
+
+    paths = [orders.clean_orders(spark, sf0001).inputFiles()[0].rsplit("/", 1)[0] for _ in range(2)]
+    assert paths[0] == paths[1]

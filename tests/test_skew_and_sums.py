@@ -1,12 +1,7 @@
-"""Run-time skew splitting in shuffle joins, and exact money sums."""
+"""Run-time skew splitting in shuffle joins."""
 
-from decimal import Decimal
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curata.functions.numbers import exact_money_sum
 from curata.operators import joins
 
 SKEW_CONF = {
@@ -41,16 +36,3 @@ def test_shuffle_join_splits_the_hot_partition(spark):
             else:
                 spark.conf.set(k, v)
 
-
-cents = st.integers(min_value=-10**9, max_value=10**11)
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.sampled_from("abc"), cents), max_size=40), st.integers(1, 6))
-def test_exact_money_sum_is_exact_and_order_free(spark, rows, parts):
-    df = spark.createDataFrame([(g, c / 100) for g, c in rows], "g string, v double").repartition(parts)
-    got = {r.g: r.s for r in df.groupBy("g").agg(exact_money_sum("v").alias("s")).collect()}
-    want = {}
-    for g, c in rows:
-        want[g] = want.get(g, Decimal(0)) + Decimal(c) / 100
-    assert got == {g: float(v) for g, v in want.items()}

@@ -95,11 +95,10 @@ def test_empty_input(spark, edge):
     assert {r.failed_count for r in quality.quality_report(empty).collect()} == {0}
 
 
-@pytest.mark.parametrize("limit", [None, 0, 1000])
-def test_persisted_split_matches_lazy_split(spark, edge, limit):
+def test_persisted_split_matches_lazy_split(spark, edge):
     doubled = edge.unionByName(edge.filter(F.col("order_id").isin(1, 2)))
     lazy = quality.split_clean_quarantine(doubled)
-    shared = lazy.persist() if limit is None else lazy.persist(max_broadcast_losers=limit)
+    shared = lazy.persist()
     try:
         assert rows_of(shared.quarantine.collect()) == rows_of(lazy.quarantine.collect())
         assert rows_of(shared.clean.collect()) == rows_of(lazy.clean.collect())
