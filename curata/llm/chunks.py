@@ -41,16 +41,12 @@ def slices(column: pa.Array, max_bytes: int = 2 << 20):
 class WordEncoder:
     """Ids of texts as one flat array, from a growing table of the parts seen so far."""
 
-    def __init__(self, path: str, max_parts: int = 400_000):
+    def __init__(self, path: str, max_parts: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        # A second copy reads one special token as the separator of parts encoded together.
-        self.joined = Tokenizer.from_file(path)
-        self.joined.encode_special_tokens = False
-        self.special = {t.content: i for i, t in self.joined.get_added_tokens_decoder().items() if t.special}
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.max_parts = max_parts
         self.known: dict[str, int] = {}
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
@@ -62,13 +58,18 @@ class WordEncoder:
         if 0 < len(own) < len(parts):
             alone = set(own)
             parts = own + [p for p in parts if p not in alone]
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(own, add_special_tokens=False)]
         sizes, flats = [len(x) for x in found], found
         if len(own) < len(parts):
+            # One special token separates parts that are encoded together.
+            self.tokenizer.encode_special_tokens = False
             mark, mark_id = next(iter(self.special.items()))
             groups = [mark.join(parts[at:at + 50]) + mark for at in range(len(own), len(parts), 50)]
-            ids = np.concatenate([np.array(x.ids, np.uint32)
-                                  for x in self.joined.encode_batch_fast(groups, add_special_tokens=False)])
+            # The library's results are large; few exist at a time.
+            ids = np.concatenate([
+                np.array(x.ids, np.uint32) for i in range(0, len(groups), 100)
+                for x in self.tokenizer.encode_batch_fast(groups[i:i + 100], add_special_tokens=False)])
             at = np.flatnonzero(ids == mark_id)
             sizes, flats = [*sizes, *(np.diff(at, prepend=-1) - 1)], [*flats, np.delete(ids, at)]
         sizes, flat = np.array(sizes, np.int64), np.concatenate(flats)
