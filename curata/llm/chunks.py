@@ -28,7 +28,7 @@ def encoder(path: str) -> "WordEncoder":
     return _ENCODERS[path]
 
 
-def slices(column: pa.Array, max_bytes: int = 2 << 20):
+def slices(column: pa.Array, max_bytes: int = 1 << 20):
     """(first row, row count) of consecutive runs of rows holding about ``max_bytes`` of text."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64))
     at, done = 0, 0
@@ -36,12 +36,13 @@ def slices(column: pa.Array, max_bytes: int = 2 << 20):
         end = max(at + 1, int(np.searchsorted(sizes, done + max_bytes, "right")))
         yield at, end - at
         at, done = end, int(sizes[end - 1])
+    pa.default_memory_pool().release_unused()  # Python workers live on after a task
 
 
 class WordEncoder:
     """Ids of texts as one flat array, from a growing table of the parts seen so far."""
 
-    def __init__(self, path: str, max_parts: int = 200_000):
+    def __init__(self, path: str, max_parts: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
