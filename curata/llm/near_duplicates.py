@@ -10,7 +10,8 @@ the hopeless ones, and the full sets decide.
 No step looks at all pairs of a group of copies.  Equal sets are one class
 from the start.  In every bucket the members are first compared with its
 smallest document, which links almost all of them; only members that are still
-in different components are then compared with each other, in blocks.
+in different components are then compared with each other, in blocks, and a
+finer sketch keeps texts that merely share a template from becoming candidates.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ REGISTERS = BANDS * ROWS
 #: Registers hold floor(1 - log_BASE(minimum)), cut to 16 bits.
 BASE = 1.001
 BLOCK = 1024
+#: Bins of the finer sketch, one byte each.
+BINS = 1024
 
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (2, REGISTERS, 1), dtype=np.uint32)
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -106,6 +109,23 @@ def estimated_similarity(above: np.ndarray, below: np.ndarray, n: np.ndarray, m:
     return chosen
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A byte of the smallest of the sorted hashes in each of ``BINS`` equal ranges; 0 where there is none."""
+    out = np.zeros(BINS, np.uint8)
+    bins, first = np.unique((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32), return_index=True)
+    out[bins.astype(np.int64)] = shingles[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def _least_agreement(similarity: float, samples, union=np.inf):
+    """The share of ``samples`` that agree in two sets of at least this similarity, less four standard deviations.
+
+    Samples drawn without repeats from a small ``union`` vary less.
+    """
+    left = 1 if np.isscalar(union) else np.clip((union - samples) / np.maximum(union - 1, 1), 0, 1)
+    return similarity - 4 * (similarity * (1 - similarity) / samples * left) ** 0.5 - 1 / samples
+
+
 def _signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     def sign(batches):
         for batch in batches:
@@ -125,19 +145,23 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         sign, "id long, n long, mark binary, sketch binary")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-
+def _of_sets(docs: DataFrame, ids: DataFrame, make, name: str, key: str, text: str, words: int) -> DataFrame:
+    """(id, name) of the documents in ``ids``: the bytes of the array that ``make`` gives for the shingle set."""
     def sets(batches):
         for batch in batches:
             for at, n in slices(batch.column(1)):
-                own = [s.tobytes() for s in shingle_sets(batch.column(1).slice(at, n), words)]
+                own = [make(s).tobytes() for s in shingle_sets(batch.column(1).slice(at, n), words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), pa.array(own, pa.binary())],
-                                                 ["id", "set"])
+                                                 ["id", name])
+
+    return (docs.select(F.col(key).cast("long").alias("id"), text).join(ids, "id")
+            .mapInArrow(sets, f"id long, {name} binary"))
+
 
-    full = stored(docs.select(F.col(key).cast("long").alias("id"), text).join(ids, "id")
-                  .mapInArrow(sets, "id long, set binary"), "shingle-sets")
+def _confirmed(docs: DataFrame, pairs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    full = stored(_of_sets(docs, ids, lambda s: s, "set", key, text, words), "shingle-sets")
 
     def similar(batches):
         for batch in batches:
@@ -157,25 +181,34 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, key: str, text: str, words: in
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different components within a bucket, compared block against block.
 
-    ``members``: bucket, size, id, component, n, sketch.
+    ``members``: bucket, band, size, id, component, n, sketch, fine.  A pair comes
+    once, from the first band that its documents share.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     dealt = (members.withColumn("blocks", blocks)
              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("cell", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))))
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+    bar = percent / 100
+    least = _least_agreement(bar, REGISTERS)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, sizes, own = (np.asarray(table[c]) for c in ("id", "component", "n", "own"))
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
-        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(len(ids), BINS)
+        i, j, band = (table[c][0].as_py() for c in ("i", "j", "band"))
         a, b, above, below = ([np.empty(0, np.int64)] for _ in range(4))
         for x in range(len(ids)):
             with_x = np.flatnonzero((component > component[x]) & ((own != own[x]) | (i == j)))
             if len(with_x):
                 # Registers agree about as often as the sets do; half is far below any bar.
-                with_x = with_x[2 * (sketches[x] == sketches[with_x]).sum(axis=1) >= REGISTERS]
+                same = sketches[x] == sketches[with_x]
+                first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+                with_x = with_x[first & (2 * same.sum(axis=1) >= REGISTERS)]
+                filled = np.maximum(((fine[x] | fine[with_x]) > 0).sum(axis=1), 1)
+                agree = ((fine[x] == fine[with_x]) & (fine[x] > 0)).sum(axis=1) / filled
+                union = (sizes[x] + sizes[with_x]) / (1 + bar)
+                with_x = with_x[agree >= _least_agreement(bar, filled, union)]
                 a.append(np.full(len(with_x), x))
                 b.append(with_x)
                 above.append((sketches[x] > sketches[with_x]).sum(axis=1))
@@ -190,11 +223,11 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
                 close = estimated_similarity(above, below, n, m) >= least
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
 
-    pairs = (dealt.select("bucket", "cell.i", "cell.j", "own", "id", "component", "n", "sketch")
+    pairs = (dealt.select("bucket", "band", "cell.i", "cell.j", "own", "id", "component", "n", "sketch", "fine")
              .groupBy("bucket", "i", "j")
              .applyInArrow(compare, "a long, b long, above long, below long, n long, m long")
              .mapInArrow(likely, "a long, b long"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -210,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     classes = stored(signed.where("n > 0").groupBy("mark", "n").agg(F.min("id").alias("lead")), "classes")
     first = signed.join(classes.select(F.col("lead").alias("id")), "id")
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)])
-    keys = first.select("id", F.explode(bands).alias("bucket"))
+    keys = first.select("id", F.posexplode(bands).alias("band", "bucket"))
     hubs = keys.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = stored(keys.join(hubs, "bucket"), "buckets")
 
@@ -222,7 +255,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
               .withColumn("component", F.coalesce("component", "id")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    rest = stored(_across(placed.join(mixed, "bucket").join(signed.select("id", "n", "sketch"), "id"), percent)
+    apart = stored(placed.join(mixed, "bucket"), "apart")
+    fine = _of_sets(docs, apart.select("id").distinct(), fine_sketch, "fine", key, text, words)
+    rest = stored(_across(apart.join(signed.select("id", "n", "sketch").join(fine, "id"), "id"), percent)
                   .join(pairs, ["a", "b"], "left_anti"), "pairs-across")
     if not rest.isEmpty():
         more = _confirmed(docs, rest, key, text, words, percent)
