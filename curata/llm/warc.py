@@ -66,16 +66,22 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.when(again, 0).otherwise(F.col("bytes"))).cast("string"), F.lit("\r\n\r\n"), http)
     total = listed.agg(F.sum("bytes")).first()[0] or 0
-    archive = F.pmod(F.xxhash64("key"), F.lit(total // archive_bytes + 1)).cast("int")
+    archive = F.pmod(F.xxhash64("key"), F.lit(total // archive_bytes + 1)).cast("int").alias("archive")
     heads = stored(listed.join(first, ["digest", "bytes"], "left").select(
-        "key", "url", "digest", archive.alias("archive"), head.alias("head"),
+        "key", "url", "digest", archive, head.alias("head"),
         (F.octet_length(head) + F.when(again, 0).otherwise(F.col("bytes")) + 4).alias("length"),
         again.alias("again")), "record-heads")
 
-    body = F.when(F.col("again"), "").otherwise(F.coalesce("html", F.lit("")))
-    (heads.join(pages.select(F.col(key).alias("key"), F.col(html).alias("html")), "key")
-     .select("archive", "key", F.concat("head", body, F.lit("\r\n")).alias("record"))
-     .repartition("archive").sortWithinPartitions("archive", "key").select("archive", "record")
+    # Heads and bodies meet in the order of their archive, so that pages are shuffled once.  Each line gets
+    # another line end; the body that follows a revisit's head is left out.
+    line_end = F.lit("\r\n")
+    lines = heads.select("archive", "key", F.lit(0).alias("part"), "again", F.when(F.col("again"), F.concat("head", line_end))
+                         .otherwise(F.expr("left(head, length(head) - 2)")).alias("line"))
+    bodies = pages.select(F.col(key).alias("key"), F.coalesce(F.col(html), F.lit("")).alias("html")).select(
+        archive, "key", F.lit(1).alias("part"), F.lit(False).alias("again"), F.concat("html", line_end).alias("line"))
+    in_order = Window.partitionBy("archive").orderBy("key", "part")
+    (lines.union(bodies).withColumn("left_out", F.lag("again", 1, False).over(in_order)).where("not left_out")
+     .sortWithinPartitions("archive", "key", "part").select("archive", "line")
      .write.partitionBy("archive").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path))
 
     files = pages.sparkSession.read.format("binaryFile").load(path).select("archive", "path")
