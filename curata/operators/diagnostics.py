@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.sources.event_log import (APP_END, APP_START, BLOCK_UPDATED, ENV_UPDATE, JOB_END,
@@ -357,6 +357,63 @@ def tuning_advice(stages: DataFrame, skew: DataFrame, cores: DataFrame,
             .withColumn("advice", advice[F.col("symptom")]))
 
 
+def shuffle_balance(tasks: DataFrame, cores: DataFrame, factor: float = 5.0,
+                    large_bytes: int = 134_217_728) -> DataFrame:
+    """Largest against median shuffle read per task of each stage attempt, with a verdict.
+
+    One task far above the median points to a hot key; a high median to too few
+    partitions; many tasks that end at once to too many.
+    """
+    read = F.col("shuffle_read_bytes")
+    per = tasks.groupBy(*STAGE_KEY).agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum(read).alias("total_bytes"), F.max(read).alias("largest_bytes"),
+        F.median(read).alias("median_bytes"), F.median("run_ms").alias("median_run_ms"))
+    largest, median = F.col("largest_bytes"), F.col("median_bytes")
+    tiny = F.col("median_run_ms") < F.lit(DEFAULT_THRESHOLDS["tiny_median_ms"])
+    verdict = (F.when(largest == 0, "no_shuffle").when(largest >= F.lit(factor) * median, "key_skew")
+               .when(median >= F.lit(large_bytes), "too_few_partitions")
+               .when(tiny & (F.col("tasks") > F.coalesce("cores", F.lit(1))), "too_many_partitions")
+               .otherwise("balanced"))
+    return per.join(cores, "app_id", "left").select(
+        *STAGE_KEY, "tasks", "total_bytes", "largest_bytes", "median_bytes",
+        F.when(median != 0, largest / median).alias("ratio"), verdict.alias("verdict"))
+
+
+def core_saturation(tasks: DataFrame, apps: DataFrame, slice_ms: int = 600_000) -> DataFrame:
+    """How busy each run kept its cores, from the moments at which tasks start and end.
+
+    ``apps``: app_id, run_label, cores.  A task runs from its launch up to, not
+    including, its finish; tasks without both times in order are left out.  The
+    running count of tasks is summed per slice of ``slice_ms`` first, so that a
+    long run is spread over many tasks.
+    """
+    timed = (tasks.select("app_id", F.unix_millis("launch_time").alias("start"), F.unix_millis("finish_time").alias("end"))
+             .where("start <= end"))
+    totals = timed.groupBy("app_id").agg((F.max("end") - F.min("start")).alias("span_ms"),
+                                         F.sum(F.col("end") - F.col("start")).alias("task_ms"))
+    change = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("by")),
+                               F.struct(F.col("end").alias("at"), F.lit(-1).alias("by"))))
+    moments = (timed.select("app_id", change.alias("c")).groupBy("app_id", F.col("c.at").alias("at"))
+               .agg(F.sum("c.by").alias("by")).withColumn("slice", F.floor(F.col("at") / F.lit(slice_ms))))
+    by_slice = Window.partitionBy("app_id").orderBy("slice")
+    slices = (moments.groupBy("app_id", "slice").agg(F.sum("by").alias("net"), F.min("at").alias("first"))
+              .select("app_id", "slice", F.lead("first").over(by_slice).alias("next_slice"),
+                      (F.sum("net").over(by_slice) - F.col("net")).alias("before")))
+    in_slice = Window.partitionBy("app_id", "slice").orderBy("at")
+    spans = moments.join(slices, ["app_id", "slice"]).select(
+        "app_id", (F.col("before") + F.sum("by").over(in_slice)).alias("running"),
+        (F.coalesce(F.lead("at").over(in_slice), "next_slice", "at") - F.col("at")).alias("ms"))
+    cores = F.coalesce("cores", F.lit(1))
+    busy = (spans.join(apps, "app_id", "left").groupBy("app_id", "run_label", cores.cast("int").alias("cores"))
+            .agg(F.max("running").alias("peak_tasks"),
+                 F.sum(F.when(F.col("running") >= cores, F.col("ms")).otherwise(0)).alias("saturated_ms"),
+                 F.sum(F.when(F.col("running") == 0, F.col("ms")).otherwise(0)).alias("idle_ms")))
+    room = F.col("cores") * F.col("span_ms")
+    return busy.join(totals, "app_id").select(
+        "app_id", "run_label", "cores", "span_ms", "task_ms",
+        F.when(room != 0, F.col("task_ms") / room).alias("utilization"), "peak_tasks", "saturated_ms", "idle_ms")
+
+
 def run_comparison(apps: DataFrame, tasks: DataFrame, baseline: str = "baseline") -> DataFrame:
     """Mean duration, tasks, run time, shuffle, spill and GC per run label, against the baseline."""
     per_run = tasks.groupBy("app_id").agg(

@@ -38,7 +38,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("checked_at", T.TimestampType()),
 ])
 
-_ROW_TAG = "__row_tag"
+ROW_TAG = "__row_tag"
 _COPIES = "__copies"
 
 
@@ -166,11 +166,11 @@ def split_clean_quarantine(df: DataFrame, key: str = "order_id",
     the clean and quarantine outputs agree even when they are computed by
     separate jobs, after retried tasks or lost executors.
     """
-    cols = df.columns
-    tagged = tag_reasons(with_row_tag(df), rules)
+    cols = [c for c in df.columns if c != ROW_TAG]
+    tagged = tag_reasons(df if ROW_TAG in df.columns else with_row_tag(df), rules)
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
     order = [c for c in _with_batch(order_by, cols) if c in cols]
-    kept = keep_first(valid, key, order + [_ROW_TAG], copies=_COPIES)
+    kept = keep_first(valid, key, order + [ROW_TAG], copies=_COPIES)
     return _assemble(tagged, kept, cols, duplicate_reason, key)
 
 
@@ -184,21 +184,21 @@ def with_row_tag(df: DataFrame) -> DataFrame:
     its partition, which is stable only for a fixed partitioning.
     """
     try:
-        return df.withColumn(_ROW_TAG, F.struct(F.col("_metadata.file_path").alias("file"),
+        return df.withColumn(ROW_TAG, F.struct(F.col("_metadata.file_path").alias("file"),
                                                 F.col("_metadata.row_index").alias("row")))
     except AnalysisException:
-        return df.withColumn(_ROW_TAG, F.struct(F.lit("").alias("file"),
+        return df.withColumn(ROW_TAG, F.struct(F.lit("").alias("file"),
                                                 F.monotonically_increasing_id().alias("row")))
 
 
 def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate_reason: str, key: str) -> Split:
-    repeated = kept.filter(F.col(_COPIES) > 1).select(key, F.col(_ROW_TAG).alias("__kept_tag"))
+    repeated = kept.filter(F.col(_COPIES) > 1).select(key, F.col(ROW_TAG).alias("__kept_tag"))
     losers = (tagged.filter(F.size("reasons") == 0).drop("reasons").join(repeated, key)
-              .filter(F.col(_ROW_TAG) != F.col("__kept_tag")).drop("__kept_tag"))
+              .filter(F.col(ROW_TAG) != F.col("__kept_tag")).drop("__kept_tag"))
     dups = losers.withColumn("reasons", F.array(F.lit(duplicate_reason)))
     broken = tagged.filter(F.size("reasons") > 0)
     quarantine = broken.unionByName(dups).select(*cols, "reasons")
-    return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(_ROW_TAG), kept=kept,
+    return Split(clean=kept.select(*cols), quarantine=quarantine, tagged=tagged.drop(ROW_TAG), kept=kept,
                  columns=list(cols), duplicate_reason=duplicate_reason, tagged_with_tag=tagged, key=key)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curata.operators import diagnostics as D
 from curata.plans.inputs import EVENT_LOG
 from curata.sources import event_log as L
-from curata.sources.tables import read_table
+from curata.sources.tables import read_table, written_once
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -24,19 +24,28 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return L.events(_lines(spark, root))
 
 
+def _events_once(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed events as a written table, for jobs that join several kinds of them."""
+    return written_once(_events(spark, root), "log-events")
+
+
+def _tasks(spark: SparkSession, root: str) -> DataFrame:
+    return L.task_rows(L.events(_lines(spark, root), [L.TASK_END]))
+
+
 def event_log_tasks(spark: SparkSession, root: str) -> DataFrame:
     """One row per task attempt with its timing, input, shuffle and spill figures."""
-    return L.task_rows(_events(spark, root))
+    return _tasks(spark, root)
 
 
 def event_log_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Unusable lines (unparseable, no Event) and lines collected more than once."""
-    p = L.parse_lines(_lines(spark, root))
+    p = L.line_report(_lines(spark, root))
     reason = (F.when(~F.col("valid"), F.lit("unparseable"))
               .when(F.col("event").isNull(), F.lit("no_event"))
               .when(F.col("copies") > 1, F.lit("repeated")))
     return (p.select("log_file", "line_no", reason.alias("reason"),
-                     F.col("copies").cast("bigint"), F.length("line").cast("int").alias("chars"))
+                     F.col("copies").cast("bigint"), F.col("chars").cast("int"))
             .filter(F.col("reason").isNotNull()))
 
 
@@ -52,24 +61,38 @@ def job_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per stage attempt: tasks, duration, input, shuffle, spill, GC and failure reason."""
-    ev = _events(spark, root)
+    ev = _events_once(spark, root)
     return D.stage_summary(ev, L.task_rows(ev))
 
 
 def task_skew(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
     """Straggler stages: slowest task and largest shuffle read against the exact median."""
-    return D.task_skew(L.task_rows(_events(spark, root)), factor)
+    return D.task_skew(_tasks(spark, root), factor)
 
 
 def task_skew_approx(spark: SparkSession, root: str, factor: float = 5.0,
                      accuracy: int = 10_000) -> DataFrame:
     """Straggler stages with medians from a bounded-size quantile sketch."""
-    return D.task_skew(L.task_rows(_events(spark, root)), factor, approx_accuracy=accuracy)
+    return D.task_skew(_tasks(spark, root), factor, approx_accuracy=accuracy)
+
+
+def stage_shuffle_balance(spark: SparkSession, root: str, factor: float = 5.0,
+                          large_bytes: int = 134_217_728) -> DataFrame:
+    """Per stage attempt: shuffle read per task, and whether keys or the partition count are at fault."""
+    ev = _events_once(spark, root)
+    return D.shuffle_balance(L.task_rows(ev), D.app_cores(ev), factor, large_bytes)
+
+
+def core_saturation(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: how long all cores were busy or idle, to tell whether more workers could have helped."""
+    ev = _events_once(spark, root)
+    labels = D.application_summary(ev).select("app_id", "run_label")
+    return D.core_saturation(L.task_rows(ev), D.app_cores(ev).join(labels, "app_id"))
 
 
 def executor_health(spark: SparkSession, root: str) -> DataFrame:
     """Per executor: share of the work, GC share, failed tasks, input and shuffle."""
-    return D.executor_health(L.task_rows(_events(spark, root)))
+    return D.executor_health(_tasks(spark, root))
 
 
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -104,14 +127,14 @@ def config_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def tuning_advice(spark: SparkSession, root: str) -> DataFrame:
     """Symptoms of each stage attempt mapped to tuning advice."""
-    ev = _events(spark, root)
+    ev = _events_once(spark, root)
     tasks = L.task_rows(ev)
     return D.tuning_advice(D.stage_summary(ev, tasks), D.task_skew(tasks), D.app_cores(ev))
 
 
 def run_comparison(spark: SparkSession, root: str, baseline: str = "baseline") -> DataFrame:
     """Runs of each configuration label against the baseline label."""
-    ev = _events(spark, root)
+    ev = _events_once(spark, root)
     return D.run_comparison(D.application_summary(ev), L.task_rows(ev), baseline)
 
 
@@ -126,7 +149,7 @@ def small_lookup_sort_merge(spark: SparkSession, root: str) -> DataFrame:
     through ``spark.sql.execution.id``) approximates the smaller join side;
     it is compared with the run's effective broadcast threshold.
     """
-    ev = _events(spark, root)
+    ev = _events_once(spark, root)
     tasks = L.task_rows(ev)
     plans = (D.sql_plans(ev)
              .select("app_id", "execution_id", "description",

@@ -6,14 +6,15 @@ covers every field the diagnostics read (no schema inference).  Lines that
 are not a JSON object are flagged through a corrupt-record column instead
 of failing the job.  Nested plan trees are kept as their raw JSON text.
 
-Lines collected twice are dropped by an aggregate on (log_file, line_no),
-which combines copies map-side.  Every event gets the ``app_id`` of its
+Lines collected twice are dropped after parsing by an aggregate on (log_file,
+line_no), which combines copies map-side and shuffles parsed fields, not lines.  Every event gets the ``app_id`` of its
 run's ApplicationStart.
 """
 
 from __future__ import annotations
 
 import re
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ STAGE_COMPLETED = "SparkListenerStageCompleted"
 BLOCK_UPDATED = "SparkListenerBlockUpdated"
 SQL_START = SQL_PREFIX + "SparkListenerSQLExecutionStart"
 SQL_ADAPTIVE = SQL_PREFIX + "SparkListenerSQLAdaptiveExecutionUpdate"
+# The events that the diagnostics read.
+EVENTS = (APP_START, APP_END, ENV_UPDATE, JOB_START, JOB_END, TASK_END, STAGE_COMPLETED, BLOCK_UPDATED,
+          SQL_START, SQL_ADAPTIVE)
 
 CORRUPT = "_corrupt_line"
 
@@ -68,47 +72,59 @@ EVENT_SCHEMA = _st(
 )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (log_file, line_no) with ``copies``, the number of rows collected."""
-    return (lines.groupBy("log_file", "line_no")
-            .agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("copies")))
-
-
 # In brackets, text after the object is an error; a field of another type than expected isn't.
 _ONE_OBJECT = ("size(try_variant_get(try_parse_json('[' || line || ']'), '$', 'array<variant>')) = 1 AND "
                "schema_of_variant(variant_get(try_parse_json('[' || line || ']'), '$[0]', 'variant')) LIKE 'OBJECT<%'")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse distinct lines: adds ``e`` (the event struct), ``event`` (text
+    """Parse lines as they are scanned: adds ``e`` (the event struct), ``event`` (text
     Event name or NULL) and ``valid`` (the line is a JSON object)."""
     e = F.from_json("line", EVENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    parsed = distinct_lines(lines).withColumn("e", e)
     is_text = F.expr("schema_of_variant(e.Event)") == F.lit("STRING")
-    return (parsed
+    return (lines.withColumn("e", e)
             .withColumn("valid", F.col("e").isNotNull() & F.coalesce(F.expr(_ONE_OBJECT), F.lit(False)))
             .withColumn("event", F.when(F.col("valid") & is_text,
                                         F.expr("variant_get(e.Event, '$', 'string')"))))
 
 
-def with_app_id(parsed: DataFrame) -> DataFrame:
-    """Usable events of runs that have an ApplicationStart, tagged with its App ID.
+def line_report(lines: DataFrame) -> DataFrame:
+    """Per (log_file, line_no): valid, event, chars, and ``copies``, the number of rows collected."""
+    slim = parse_lines(lines).select("log_file", "line_no", "valid", "event", F.length("line").alias("chars"))
+    return slim.groupBy("log_file", "line_no").agg(
+        *[F.first(c).alias(c) for c in ("valid", "event", "chars")], F.count(F.lit(1)).alias("copies"))
+
+
+def run_of(log_file: str = "log_file") -> Column:
+    """What names the run of a log file.
 
     A rolled log is a folder ``eventlog_v2_...`` whose first file alone has the
-    start; a log of one file stands for itself.
+    ApplicationStart; a log of one file stands for itself.
     """
-    run = F.coalesce(F.nullif(F.regexp_extract("log_file", r"^(.*/)?eventlog_v2_[^/]+/", 0), F.lit("")), "log_file")
-    usable = parsed.filter(F.col("event").isNotNull()).withColumn("__run", run)
+    folder = F.regexp_extract(log_file, r"^(.*/)?eventlog_v2_[^/]+/", 0)
+    return F.coalesce(F.nullif(folder, F.lit("")), F.col(log_file))
+
+
+def with_app_id(usable: DataFrame) -> DataFrame:
+    """Events of runs that have an ApplicationStart, tagged with its App ID."""
+    usable = usable.withColumn("__run", run_of())
     apps = (usable.filter(F.col("event") == APP_START)
             .groupBy("__run").agg(F.min(F.col("e.`App ID`")).alias("app_id"))
             .filter(F.col("app_id").isNotNull()))
     return usable.join(apps, "__run", "inner").drop("__run")
 
 
-def events(lines: DataFrame) -> DataFrame:
-    """Parsed, deduplicated, app-tagged events: log_file, line_no, app_id, event, e."""
-    return (with_app_id(parse_lines(lines))
-            .select("log_file", "line_no", "app_id", "event", "e"))
+def events(lines: DataFrame, kinds: Sequence[str] = EVENTS) -> DataFrame:
+    """Parsed, deduplicated, app-tagged events: log_file, line_no, app_id, event, e.
+
+    Only events of ``kinds`` are kept, and only their parsed fields are shuffled.
+    """
+    fields = [F.col(f"e.`{f.name}`") for f in EVENT_SCHEMA if f.name not in ("Event", CORRUPT)]
+    usable = (parse_lines(lines).filter(F.col("event").isin(*kinds, APP_START))
+              .select("log_file", "line_no", F.struct("event", F.struct(*fields).alias("e")).alias("parsed")))
+    once = usable.groupBy("log_file", "line_no").agg(F.first("parsed").alias("parsed"))
+    return with_app_id(once.select("log_file", "line_no", "parsed.*")).select(
+        "log_file", "line_no", "app_id", "event", "e")
 
 
 def ms_to_ts(c: Column) -> Column:

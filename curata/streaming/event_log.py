@@ -1,115 +1,73 @@
 """Streaming task rows from event-log lines, runs in progress included.
 
-Lines are deduplicated on (log_file, line_no) by the streaming dedup
-operator and parsed with the same explicit schema as the batch reader.
-Unparseable lines yield no row and are counted through an observed metric.
-A task line needs the App ID of its file's ApplicationStart, which may not
-have arrived yet: a small per-file state keeps the App ID once seen and
-holds back the file's task rows until then.
+Lines are deduplicated on (log_file, line_no) by the streaming dedup operator
+and parsed as in the batch reader.  A task line needs the App ID of its run's
+ApplicationStart, which may not have arrived yet: such tasks wait in a table of
+their own, spread over files like any other rows, and are read again only by the
+micro-batch that brings the start of a run.
+
+Each micro-batch writes its own folder in every table, and one that is run again
+overwrites it, so no task row is lost or written twice.
 """
 
 from __future__ import annotations
 
-import base64
-import pickle
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curata.sources import event_log as L
 
-TASK_SCHEMA = T.StructType([
-    T.StructField("app_id", T.StringType()), T.StructField("stage_id", T.IntegerType()),
-    T.StructField("stage_attempt", T.IntegerType()), T.StructField("task_id", T.LongType()),
-    T.StructField("attempt", T.IntegerType()), T.StructField("executor_id", T.StringType()),
-    T.StructField("launch_time", T.TimestampType()), T.StructField("finish_time", T.TimestampType()),
-    T.StructField("run_ms", T.LongType()), T.StructField("gc_ms", T.LongType()),
-    T.StructField("input_bytes", T.LongType()), T.StructField("shuffle_read_bytes", T.LongType()),
-    T.StructField("shuffle_write_bytes", T.LongType()), T.StructField("memory_spill_bytes", T.LongType()),
-    T.StructField("disk_spill_bytes", T.LongType()), T.StructField("failed", T.BooleanType()),
-])
-TASK_COLUMNS = TASK_SCHEMA.fieldNames()
-_STATE = T.StructType([T.StructField("app_id", T.StringType()),
-                       T.StructField("pending", T.StringType())])
-
-
-def _pack(frame: pd.DataFrame) -> str:
-    """Held-back task rows as text for the state store, with their dtypes intact."""
-    return base64.b64encode(pickle.dumps(frame.reset_index(drop=True))).decode("ascii")
-
-
-def _unpack(text: str) -> pd.DataFrame:
-    return pickle.loads(base64.b64decode(text))
-
-
-def _attach_app(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lines of one log file in one micro-batch -> task rows tagged with the file's App ID."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    app_id, pending = (state.get if state.exists else (None, None))
-    starts = pdf.loc[pdf["start_app_id"].notna(), "start_app_id"]
-    if app_id is None and len(starts):
-        app_id = starts.iloc[0]
-    tasks = pdf.loc[pdf["is_task"], TASK_COLUMNS[1:]]
-    if pending:
-        tasks = pd.concat([_unpack(pending), tasks], ignore_index=True)
-    if app_id is None:
-        state.update((None, _pack(tasks) if len(tasks) else None))
-        return
-    state.update((app_id, None))
-    if len(tasks):
-        tasks = tasks.copy()
-        tasks.insert(0, "app_id", app_id)
-        yield tasks[TASK_COLUMNS]
-
-
-def task_stream(lines: DataFrame) -> DataFrame:
-    """Streaming task rows from a stream of (log_file, line_no, line)."""
-    deduped = lines.dropDuplicates(["log_file", "line_no"])
-    e = F.from_json("line", L.EVENT_SCHEMA, {"columnNameOfCorruptRecord": L.CORRUPT, "mode": "PERMISSIVE"})
-    parsed = deduped.withColumn("e", e).withColumn(
-        "valid", F.col("e").isNotNull() & F.col(f"e.{L.CORRUPT}").isNull())
-    parsed = parsed.observe("event_lines", F.count(F.lit(1)).alias("lines"),
-                            F.count_if(~F.col("valid")).alias("unparseable_lines"))
-    text_event = F.expr("schema_of_variant(e.Event)") == F.lit("STRING")
-    ev = (parsed.filter(F.col("valid") & text_event)
-          .withColumn("event", F.expr("variant_get(e.Event, '$', 'string')"))
-          .filter(F.col("event").isin(L.TASK_END, L.APP_START)))
-    slim = ev.select("log_file", (F.col("event") == L.TASK_END).alias("is_task"),
-                     F.when(F.col("event") == L.APP_START, F.col("e.`App ID`")).alias("start_app_id"),
-                     *L.task_fields())
-    return slim.groupBy("log_file").applyInPandasWithState(
-        _attach_app, TASK_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_task_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                      max_files_per_trigger: int = 8, available_now: bool = True):
-    """Start the task-row stream from a folder of line files into a Parquet sink."""
-    schema = spark.read.parquet(source_dir).schema
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(source_dir))
-    w = (task_stream(lines).writeStream.format("parquet").option("path", out_path)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def line_counts(query) -> dict:
-    """Lines seen and unparseable lines skipped, summed over the query's recent progress.
-
-    The counts are observed metrics of the stream (gathered inside its
-    micro-batches, no extra pass over the lines).
-    """
-    totals = {"lines": 0, "unparseable_lines": 0}
-    for progress in query.recentProgress:
-        observed = progress["observedMetrics"] if "observedMetrics" in progress else None
-        metrics = (observed or {}).get("event_lines")
-        if metrics is None:
-            continue
-        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for name in totals:
-            totals[name] += int(values.get(name) or 0)
-    return totals
+
+def parsed_stream(lines: DataFrame) -> DataFrame:
+    """One narrow row per line: its run, validity, App ID if it starts an application, and task figures."""
+    parsed = L.parse_lines(lines.dropDuplicates(["log_file", "line_no"]))
+    return parsed.select(L.run_of().alias("run"), "valid", (F.col("event") == L.TASK_END).alias("is_task"),
+                         F.when(F.col("event") == L.APP_START, F.col("e.`App ID`")).alias("app_id"),
+                         F.struct(*L.task_fields()).alias("task"))
+
+
+def publish_batch(batch: DataFrame, epoch: int, out_root: str) -> None:
+    """Write the task rows that one micro-batch completes, and keep those that still wait."""
+    spark = batch.sparkSession
+
+    def write(table: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{out_root}/{table}/epoch={epoch}")
+
+    batch = batch.persist()
+    try:
+        write("lines", batch.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("unparseable_lines")))
+        write("starts", batch.where("app_id is not null").groupBy("run").agg(F.min("app_id").alias("app_id")))
+        apps = (spark.read.parquet(f"{out_root}/starts").where(F.col("epoch") <= epoch)
+                .groupBy("run").agg(F.min_by("app_id", "epoch").alias("app_id"), F.min("epoch").alias("since")))
+        tasks = batch.where("is_task").select("run", "task")
+        write("waiting", tasks.join(apps, "run", "left_anti"))
+        ready = tasks.join(apps.drop("since"), "run")
+        new = apps.where(F.col("since") == epoch).drop("since")
+        if epoch and not new.isEmpty():
+            waiting = spark.read.parquet(f"{out_root}/waiting").where(F.col("epoch") < epoch).drop("epoch")
+            ready = ready.unionByName(waiting.join(new, "run"))
+        write("tasks", ready.select("app_id", "task.*"))
+    finally:
+        batch.unpersist()
+
+
+def start_task_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the task-row stream from a folder of line files into tables below ``out_root``."""
+    reader = spark.readStream.schema(spark.read.parquet(source_dir).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    w = (parsed_stream(reader.parquet(source_dir)).writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, epoch: publish_batch(batch, epoch, out_root)))
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def read_tasks(spark: SparkSession, out_root: str) -> DataFrame:
+    """All task rows written so far."""
+    return spark.read.parquet(f"{out_root}/tasks").drop("epoch")
+
+
+def line_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Lines seen and unparseable lines skipped since the stream first started (one row)."""
+    return spark.read.parquet(f"{out_root}/lines").agg(
+        F.sum("lines").alias("lines"), F.sum("unparseable_lines").alias("unparseable_lines"))

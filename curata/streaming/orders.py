@@ -1,102 +1,78 @@
 """Streaming order curation and per-batch quality counts.
 
-Curation: rows that break a rule go straight to the quarantine (no state).
-Valid rows go through a per-order_id stateful step that remembers whether
-the order already has a clean row: the first valid row (by arrival time,
-then values) becomes clean, every later one is quarantined as a duplicate,
-and a clean row is never replaced.  Files must land in arrival order for
-"first" to mean "earliest".  The state per key is one flag, held in the
-state store (RocksDB-backed on a cluster); each group handed to Python is
-at most one micro-batch of rows, bounded by ``max_files_per_trigger``.
+Curation runs the batch split on every micro-batch and then looks up which of
+its orders already have a clean row.  The clean zone itself is the memory of
+seen order ids, so there is no other state to keep.  The first valid row of an
+order (by arrival time, then values) becomes clean, every later one is
+quarantined as a duplicate, and a clean row is never replaced.  Files must land
+in arrival order for "first" to mean "earliest".
+
+Each micro-batch writes its own folder in both zones.  One that is run again
+after a failure overwrites its folder, so no row is lost or written twice.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curata.functions.rules import DUPLICATE_REASON, ORDER_CHECK_RULES, breaks_any
-from curata.operators.quality import FIRST_ARRIVAL_ORDER, tag_reasons
+from curata.functions.rules import DUPLICATE_REASON, ORDER_CHECK_RULES
+from curata.operators.quality import ROW_TAG, split_clean_quarantine, with_row_tag
 from curata.operators.schema import ORDER_CONTRACT, align
 
 CONTRACT_COLUMNS = [f.name for f in ORDER_CONTRACT.fields]
-ZONE_COLUMN = "zone"
-_NAN = "__amount_is_nan"
-STREAM_SCHEMA = T.StructType(list(ORDER_CONTRACT.fields) + [
-    T.StructField("reasons", T.ArrayType(T.StringType())),
-    T.StructField(ZONE_COLUMN, T.StringType()),
-])
-# pandas -> Arrow turns NaN into NULL, so the stateful step also carries a NaN flag.
-_STATEFUL_OUT = T.StructType(list(STREAM_SCHEMA.fields) + [T.StructField(_NAN, T.BooleanType())])
-_VALID_IN = T.StructType(list(ORDER_CONTRACT.fields) + [T.StructField("ingested_at", T.TimestampType()),
-                                                       T.StructField(_NAN, T.BooleanType())])
-
-
-def _first_clean(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Valid rows of one order_id in one micro-batch -> clean row (once) and duplicates.
-
-    Called once per key, so it builds its output from plain column arrays
-    (several times cheaper than pandas column assignment).
-    """
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    n = len(pdf)
-    if n > 1:
-        # Valid rows hold no NULLs here; NaN sorts after every number, as in Spark.
-        pdf = pdf.sort_values(list(FIRST_ARRIVAL_ORDER), kind="mergesort", na_position="last")
-    first_is_clean = not state.exists
-    if first_is_clean:
-        state.update((True,))
-    zones = ["quarantine"] * n
-    reasons = [[DUPLICATE_REASON]] * n
-    if first_is_clean:
-        zones[0], reasons[0] = "clean", []
-    out = {c: pdf[c].to_numpy() for c in CONTRACT_COLUMNS}
-    out["reasons"] = reasons
-    out[ZONE_COLUMN] = zones
-    out[_NAN] = pdf[_NAN].to_numpy()
-    yield pd.DataFrame(out)
-
-
-def curate_stream(raw: DataFrame) -> DataFrame:
-    """Streaming split of landed orders into rows tagged zone=clean|quarantine."""
-    aligned = align(raw, ORDER_CONTRACT, carry=("ingested_at",))
-    bad = (tag_reasons(aligned.filter(breaks_any()))
-           .select(*CONTRACT_COLUMNS, "reasons", F.lit("quarantine").alias(ZONE_COLUMN)))
-    valid = (aligned.filter(~breaks_any()).withColumn(_NAN, F.isnan("amount"))
-             .select(*_VALID_IN.fieldNames()))
-    firsts = (valid.groupBy("order_id").applyInPandasWithState(
-        _first_clean, _STATEFUL_OUT, T.StructType([T.StructField("emitted", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-        .withColumn("amount", F.when(F.col(_NAN), F.lit(float("nan"))).otherwise(F.col("amount")))
-        .drop(_NAN))
-    return bad.unionByName(firsts)
+
+
+def publish_batch(batch: DataFrame, epoch: int, out_root: str) -> None:
+    """Split one micro-batch of aligned, tagged orders and add it to both zones."""
+    split = split_clean_quarantine(batch).persist()
+    try:
+        first, again = split.clean, None
+        if epoch:
+            low, high = first.agg(F.min("order_id"), F.max("order_id")).first()
+            known = (read_zone(batch.sparkSession, out_root, "clean", before=epoch)
+                     .where(F.col("order_id").between(F.lit(low), F.lit(high))).select("order_id"))
+            # Only ids of this micro-batch are taken from the zone, however large it is.
+            seen = known.join(first.select("order_id"), "order_id", "left_semi")
+            first, again = (first.join(seen, "order_id", how) for how in ("left_anti", "left_semi"))
+        quarantine = split.quarantine
+        if again is not None:
+            quarantine = quarantine.unionByName(again.withColumn("reasons", F.array(F.lit(DUPLICATE_REASON))))
+        for zone, rows in (("clean", first.select(*CONTRACT_COLUMNS)),
+                           ("quarantine", quarantine.select(*CONTRACT_COLUMNS, "reasons"))):
+            rows.write.mode("overwrite").parquet(f"{out_root}/{zone}/epoch={epoch}")
+    finally:
+        split.unpersist()
 
 
 def start_curation_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 2, available_now: bool = True):
+                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the curation stream from a landing folder; returns the StreamingQuery.
 
-    Output is a Parquet file sink below ``out_root`` partitioned by zone.
+    The zones are Parquet folders below ``out_root``; see ``read_zone``.
     """
-    schema = spark.read.parquet(source_dir).schema
-    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-           .option("latestFirst", "false").parquet(source_dir))
-    writer = (curate_stream(raw).writeStream.format("parquet").partitionBy(ZONE_COLUMN)
-              .option("checkpointLocation", checkpoint).option("path", out_root).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    raw = _landed(spark, source_dir, max_files_per_trigger)
+    aligned = align(with_row_tag(raw), ORDER_CONTRACT, carry=("ingested_at", ROW_TAG))
+    return _start(aligned.writeStream.foreachBatch(lambda batch, epoch: publish_batch(batch, epoch, out_root)),
+                  checkpoint, available_now)
+
+
+def read_zone(spark: SparkSession, out_root: str, zone: str, before: int | None = None) -> DataFrame:
+    """Read the clean or quarantine zone of the stream, or what micro-batches ``before`` one wrote."""
+    df = spark.read.parquet(f"{out_root}/{zone}")
+    return (df if before is None else df.where(F.col("epoch") < before)).drop("epoch")
+
+
+def _landed(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(spark.read.parquet(source_dir).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
-def read_zone(spark: SparkSession, out_root: str, zone: str) -> DataFrame:
-    """Read one zone of the streaming sink (committed files only)."""
-    df = spark.read.parquet(out_root)
-    return df.filter(F.col(ZONE_COLUMN) == zone).drop(ZONE_COLUMN)
+def _start(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 # --- per-batch quality -----------------------------------------------------
@@ -126,18 +102,12 @@ def _overwrite(path: str):
 
 
 def start_quality_streams(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 2, available_now: bool = True):
+                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start both per-batch aggregates; each micro-batch rewrites the current counts."""
-    schema = spark.read.parquet(source_dir).schema
-    queries = []
-    for name, agg in zip(("checks", "keys"), quality_by_batch_streams(
-            spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))):
-        w = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_root}/{name}"))
-             .option("checkpointLocation", f"{checkpoint}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        queries.append(w.start())
-    return queries
+    aggregates = quality_by_batch_streams(_landed(spark, source_dir, max_files_per_trigger))
+    return [_start(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_root}/{name}")),
+                   f"{checkpoint}/{name}", available_now)
+            for name, agg in zip(("checks", "keys"), aggregates)]
 
 
 def read_quality_by_batch(spark: SparkSession, out_root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_tasks_and_bad_lines(lines):
     ev = L.events(lines)
     tasks = L.task_rows(ev).collect()
     assert len(tasks) == 12 and {t.app_id for t in tasks} == {"app-1"}
-    parsed = L.parse_lines(lines)
+    parsed = L.line_report(lines)
     bad = {(r.log_file, r.line_no): r for r in parsed.filter(~F.col("valid") | F.col("event").isNull()).collect()}
     assert ("f2", 2) in bad and not bad[("f2", 2)].valid
     assert any(r.valid and r.event is None for r in bad.values())
@@ -95,3 +95,31 @@ def test_spillable_median_equals_percentile(spark, data_dir):
     from tests.conftest import rows_of
     tasks = diagnostics.event_log_tasks(spark, f"{data_dir}/sf0.01")
     assert rows_of(D.task_skew(tasks, spillable_median=True).collect()) == rows_of(D.task_skew(tasks).collect())
+
+
+def test_core_saturation_counts_every_moment(spark):
+    # Made-up tasks; the long one spans several slices of the running count.
+    tasks = [(0, 40), (5, 40), (5, 5), (40, 95), (120, 130), (130, 131), (9, 3), (None, 7)]
+    frame = (spark.createDataFrame([("a", x, y) for x, y in tasks], "app_id string, x long, y long")
+             .select("app_id", F.timestamp_millis("x").alias("launch_time"), F.timestamp_millis("y").alias("finish_time")))
+    apps = spark.createDataFrame([("a", "baseline", 2)], "app_id string, run_label string, cores long")
+    ran = [(x, y) for x, y in tasks if x is not None and x <= y]
+    running = [sum(x <= t < y for x, y in ran) for t in range(131)]
+    row = D.core_saturation(frame, apps, slice_ms=20).collect()
+    assert [tuple(r) for r in row] == [("a", "baseline", 2, 131, sum(running), sum(running) / 262, max(running),
+                                        sum(n >= 2 for n in running), running.count(0))]
+
+
+def test_shuffle_balance_verdicts(spark):
+    def stage(n, reads, run_ms=1000):
+        return [("a", n, 0, r, run_ms) for r in reads]
+
+    big = 134_217_728
+    rows = (stage(0, [0, 0]) + stage(1, [1, 1, 90]) + stage(2, [big, big + 2]) + stage(3, [5, 6, 7, 8, 9], 10)
+            + stage(4, [5, 6, 7]) + stage(5, [0, 0, 3]))
+    tasks = spark.createDataFrame(rows, "app_id string, stage_id int, stage_attempt int, shuffle_read_bytes long, run_ms long")
+    cores = spark.createDataFrame([("a", 4)], "app_id string, cores long")
+    got = {r.stage_id: r for r in D.shuffle_balance(tasks, cores).collect()}
+    assert [got[i].verdict for i in range(6)] == [
+        "no_shuffle", "key_skew", "too_few_partitions", "too_many_partitions", "balanced", "key_skew"]
+    assert got[2].median_bytes == big + 1 and got[5].ratio is None and got[1].ratio == 90 and got[1].total_bytes == 92

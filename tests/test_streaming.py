@@ -74,14 +74,12 @@ def test_task_stream_holds_tasks_until_the_app_start_arrives(spark, tmp_path):
     second = [("f", 1, json.dumps({"Event": L.APP_START, "App ID": "app-9", "Timestamp": 1})), ("f", 3, task(1))]
     src, out, ckpt = str(tmp_path / "lines"), str(tmp_path / "tasks"), str(tmp_path / "ckpt")
     schema = "log_file string, line_no bigint, line string"
-    skipped = 0
     for part in (first, second):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
         q = SE.start_task_stream(spark, src, out, ckpt)
         q.awaitTermination()
-        skipped += SE.line_counts(q)["unparseable_lines"]
         q.stop()
-    assert skipped == 1
-    got = rows_of(spark.read.parquet(out).collect())
+    assert tuple(SE.line_counts(spark, out).first()) == (4, 1)
+    got = rows_of(SE.read_tasks(spark, out).collect())
     want = rows_of(L.task_rows(L.events(spark.createDataFrame(first + second, schema))).collect())
     assert got == want and len(got) == 2
