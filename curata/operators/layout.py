@@ -8,7 +8,6 @@ key's type: cast keys to the type they will have when repartitioned.
 
 from __future__ import annotations
 
-import logging
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from curata.functions.salting import row_salt
 
-log = logging.getLogger("curata.layout")
-
 
 def partition_count(df: DataFrame) -> int:
     """Number of partitions of the plan, empty ones included."""
@@ -36,10 +33,7 @@ def repartition_by(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
     A key holding a large share of rows stays in one partition; use
     ``salted_repartition`` for skewed keys.
     """
-    before = partition_count(df)
-    out = df.repartition(n, *keys)
-    log.info("repartition by %s: %d -> %d partitions", list(keys), before, n)
-    return out
+    return df.repartition(n, *keys)
 
 
 def salted_repartition(df: DataFrame, key: str, hot: Sequence, buckets: int = 64,
@@ -132,3 +126,25 @@ def salt_bucket_trials(df: DataFrame, key: str, hot: Sequence, candidates: Seque
             .select("buckets", F.col("max_partition_rows").cast("bigint"),
                     (F.col("rows") / F.lit(n)).alias("mean_partition_rows"),
                     (F.col("max_partition_rows") / (F.col("rows") / F.lit(n))).alias("max_over_mean")))
+
+
+def compare_salted_layout(df: DataFrame, key: str, hot: Sequence, buckets: int, n: int,
+                          salt_columns: Sequence[str] | None = None) -> DataFrame:
+    """Fullest of ``n`` partitions laid out by ``key`` alone and by (key, salt), in one scan (one row)."""
+    parts = {"plain": F.hash(key), "salted": F.hash(key, row_salt(df, key, hot, buckets, salt_columns))}
+    place = F.explode(F.array(*[F.struct(F.lit(name).alias("layout"), F.pmod(h, F.lit(n)).alias("part"))
+                                for name, h in parts.items()])).alias("p")
+    sizes = df.select(place).groupBy("p.layout", "p.part").agg(F.count(F.lit(1)).alias("rows"))
+
+    def largest(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("layout") == name, F.col("rows"))), F.lit(0)).alias(f"{name}_largest_rows")
+
+    total = F.coalesce(F.sum(F.when(F.col("layout") == "plain", F.col("rows"))), F.lit(0))
+    out = sizes.agg(total.alias("clean_rows"), largest("plain"), largest("salted")).withColumn(
+        "mean_rows", F.col("clean_rows") / F.lit(n))
+
+    def ratio(name: str) -> Column:
+        return F.when(F.col("clean_rows") > 0, F.col(f"{name}_largest_rows") / F.col("mean_rows")).alias(f"{name}_ratio")
+
+    return out.select(F.lit(n).alias("partitions"), "clean_rows", "mean_rows", "plain_largest_rows", ratio("plain"),
+                      "salted_largest_rows", ratio("salted"))

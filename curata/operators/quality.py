@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.functions.rules import (DUPLICATE_REASON, ORDER_CHECK_RULES, ORDER_SPLIT_RULES,
+from curata.functions.rules import (ALLOWED_COUNTRIES, DUPLICATE_REASON, ORDER_CHECK_RULES, ORDER_SPLIT_RULES,
                                     Rule, breaks_any, reasons_column)
 
 # Tie-break order for "first to arrive": arrival time, then the row's values.
@@ -202,6 +202,30 @@ def _assemble(tagged: DataFrame, kept: DataFrame, cols: Sequence[str], duplicate
                  columns=list(cols), duplicate_reason=duplicate_reason, tagged_with_tag=tagged, key=key)
 
 
+def repaired_country(column: str = "country") -> Column:
+    """An allowed country code written in other case or between spaces, as that code; else the value itself."""
+    # Only ASCII letters change case: upper() would also turn other letters into ASCII ones.
+    code = F.translate(F.trim(column), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.when(code.isin(*ALLOWED_COUNTRIES), code).otherwise(F.col(column))
+
+
+def repair_countries(clean: DataFrame, quarantine: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
+    """Rows that only the spelling of their country kept out of ``clean``, and the quarantine without them.
+
+    Both frames must be Parquet tables.  A key that has a clean row stays as it
+    is; of several repaired rows of a key the first to arrive is recovered.
+    """
+    tagged = with_row_tag(quarantine)
+    fixed = tagged.drop("reasons").withColumn("country", repaired_country()).where(~breaks_any())
+    order = _with_batch(FIRST_ARRIVAL_ORDER, quarantine.columns) + [ROW_TAG]
+    recovered = keep_first(fixed, key, order)
+    # The clean table is cut to the few keys in question before they are dropped.
+    taken = clean.select(key).join(recovered.select(key), key, "left_semi")
+    recovered = recovered.join(taken, key, "left_anti")
+    left = tagged.join(recovered.select(ROW_TAG), ROW_TAG, "left_anti")
+    return recovered.drop(ROW_TAG), left.drop(ROW_TAG)
+
+
 def clean_rows(df: DataFrame, key: str = "order_id",
                order_by: Sequence[str] = FIRST_ARRIVAL_ORDER,
                rules: Sequence[Rule] = ORDER_SPLIT_RULES) -> DataFrame:

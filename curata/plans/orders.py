@@ -19,7 +19,8 @@ from curata.operators import joins, layout, quality, schema
 from curata.operators.metrics import revenue_by, top_groups
 from curata.plans import inputs
 from curata.plans.inputs import CONTRACT_COLUMNS
-from curata.session import output_root, shared_dir
+from curata.session import output_root
+from curata.sources.tables import written_once
 from curata.sources.zones import (ZONE_AGGREGATES, ZONE_CLEAN, ZONE_QUALITY, ZONE_QUARANTINE,
                                   Publisher)
 
@@ -285,9 +286,8 @@ def _clean_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_once(spark: SparkSession, root: str) -> DataFrame:
-    """Clean orders written to the checkpoint folder, for jobs that go over them more than once."""
-    shared_dir(spark)
-    return _clean_contract(spark, root).checkpoint()
+    """Clean orders as a written table, for jobs that go over them more than once."""
+    return written_once(_clean_contract(spark, root), "clean-orders")
 
 
 def enrich_orders_with_category(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +439,23 @@ def partition_histogram_by_product(spark: SparkSession, root: str, n: int = 8) -
                                                      F.col("rows").cast("bigint"))
 
 
+def repartition_before_after(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+    """Rows per partition of the clean orders as they lie and after repartitioning by product_id."""
+    clean = _clean_once(spark, root)
+    before = layout.partition_count(clean)
+    sides = {"before": (clean, before), "after": (clean.repartition(n, "product_id"), n)}
+    counts = [layout.partition_histogram(df).withColumn("side", F.lit(side)) for side, (df, _) in sides.items()]
+
+    def rows(side: str):
+        found = F.map_from_entries(F.collect_list(F.when(F.col("side") == side, F.struct("partition_id", "rows"))))
+        every = F.sequence(F.lit(0), F.lit(sides[side][1] - 1)) if sides[side][1] else F.array().cast("array<int>")
+        return F.transform(every, lambda i: F.coalesce(found[i], F.lit(0).cast("bigint"))).alias(f"rows_{side}")
+
+    return counts[0].unionByName(counts[1]).agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "after", F.col("rows"))), F.lit(0)).alias("clean_rows"),
+        F.lit(before).alias("partitions_before"), rows("before"), F.lit(n).alias("partitions_after"), rows("after"))
+
+
 def hot_keys(spark: SparkSession, root: str, min_share: float = HOT_SHARE) -> DataFrame:
     """Key values holding at least min_share of clean orders, per candidate column."""
     return layout.hot_keys(_clean_contract(spark, root), CANDIDATE_KEYS, min_share)

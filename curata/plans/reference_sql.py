@@ -611,7 +611,19 @@ SELECT app_id, stage_id, stage_attempt, symptom FROM (
 
 
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
+# Quarantined rows whose repaired country makes them valid, the first of each order without a clean row.
+REPAIR_QUARANTINED_ORDERS = f"""
+WITH clean AS ({CLEAN}),
+fixed AS (SELECT * REPLACE (CASE WHEN regexp_full_match(country, ' *([uU][sS]|[iI][nN]|[uU][kK]|[cC][aA]) *')
+                                 THEN upper(trim(country, ' ')) ELSE country END AS country)
+          FROM ({LANDING_ALIGNED}) a)
+SELECT order_id, customer_id, product_id, amount, country FROM fixed
+WHERE {VALID} AND order_id NOT IN (SELECT order_id FROM clean)
+QUALIFY row_number() OVER (PARTITION BY order_id
+  ORDER BY ingested_at, customer_id, product_id, amount, country, batch_id) = 1"""
+
 BY_JOB = {
+    "repair_quarantined_orders": REPAIR_QUARANTINED_ORDERS,
     "align_landing_to_contract": ALIGN_LANDING_TO_CONTRACT,
     "align_feed_to_contract": ALIGN_FEED_TO_CONTRACT,
     "drift_report_landing": DRIFT_REPORT_LANDING,

@@ -4,10 +4,12 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from curata.operators import layout
-from curata.plans import diagnostics, orders
+from curata.operators import layout, quality
+from curata.plans import diagnostics, orders, pipeline
 from curata.plans.reference_sql import CLEAN_ORDERS, TUNING_ADVICE_SYMPTOMS
+from curata.sources.zones import ZONE_CLEAN, ZONE_QUARANTINE
 from tests.conftest import duck, rows_of
 
 
@@ -69,3 +71,29 @@ def test_registered_jobs_scan_whole_tables(spark, sf001):
     assert "Limit" not in plan and "Sample" not in plan
     counts = orders.split_counts(spark, sf001).first()
     assert counts.raw_rows == spark.read.parquet(f"{sf001}/order_landing.parquet").count()
+
+
+def test_layouts_before_and_after_repartitioning(spark, sf0001):
+    row = orders.repartition_before_after(spark, sf0001, n=5).first()
+    want = {r.partition_id: r.rows for r in orders.partition_histogram_by_product(spark, sf0001, n=5).collect()}
+    assert row.rows_after == [want.get(i, 0) for i in range(5)] and row.partitions_after == 5
+    assert len(row.rows_before) == row.partitions_before and sum(row.rows_before) == sum(row.rows_after) == row.clean_rows
+
+
+def test_salted_layout_is_more_even(spark, sf0001, tmp_path):
+    row = pipeline.salted_revenue_layout(spark, sf0001, out_root=str(tmp_path)).first()
+    want = orders.partition_histogram_by_product(spark, sf0001).collect()
+    assert row.plain_largest_rows == max(r.rows for r in want) and row.clean_rows == sum(r.rows for r in want)
+    assert row.mean_rows <= row.salted_largest_rows < row.plain_largest_rows
+    assert row.salted_ratio == row.salted_largest_rows / row.mean_rows
+
+
+def test_repair_moves_rows_between_zones_once(spark, sf0001, tmp_path):
+    recovered = pipeline.repair_quarantined_orders(spark, sf0001, out_root=str(tmp_path)).count()
+    counts = orders.split_counts(spark, sf0001).first()
+    clean, left = spark.read.parquet(f"{tmp_path}/{ZONE_CLEAN}"), spark.read.parquet(f"{tmp_path}/{ZONE_QUARANTINE}")
+    assert recovered > 0 and clean.count() == counts.clean_rows + recovered
+    assert clean.count() + left.count() == counts.raw_rows
+    again = left.withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    again.write.parquet(f"{tmp_path}/again")
+    assert quality.repair_countries(clean, spark.read.parquet(f"{tmp_path}/again"))[0].isEmpty()
