@@ -2,16 +2,16 @@
 
 A filter is a random direction; a vector belongs to it if their inner product
 is large.  Close vectors share some filter with near certainty, others hardly
-ever.  Directions form a product code: each is a combination of one codeword
-per half of the (randomly rotated) space, so a vector finds all its filters by
-combining its best codewords instead of trying every direction.  Vectors meet
-in their filters, and exact cosines decide.
+ever.  Directions form product codes: each is a combination of one codeword
+per half of a randomly rotated space, so a vector finds all its filters by
+combining its best codewords instead of trying every direction.  Filters of one
+code depend on each other, so there are several codes with rotations of their
+own, as many as sample pairs need to meet.  Vectors meet in their filters, and
+exact cosines decide.
 """
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,37 +24,63 @@ BLOCK = 1024
 
 
 class CapFilters:
-    """Filters for ``count`` vectors of ``size`` numbers, to find pairs of at least ``cosine``."""
+    """Filters for ``count`` vectors of ``size`` numbers, to find pairs of at least ``cosine``.
 
-    def __init__(self, count: int, size: int, cosine: float, shared: float = 16.0, per_filter: int = 50):
-        normal = NormalDist()
-        # A higher bar keeps the filters of a larger table as small.
-        self.bar = max(1.5, -normal.inv_cdf(min(0.05, per_filter / max(count, 1))))
-        steps = np.linspace(self.bar, self.bar + 6, 2000)
-        both = sum(normal.pdf(x) * (1 - normal.cdf((self.bar - cosine * x) / (1 - cosine ** 2) ** 0.5))
-                   for x in steps) * (steps[1] - steps[0])
-        self.words = int(np.ceil((shared / both) ** 0.5))  # so that such a pair shares ``shared`` filters on average
+    At most ``missed`` of the sample pairs with just that cosine share no
+    filter; closer pairs are missed less.  Up to ``BLOCK`` vectors are all in one filter.
+    """
+
+    def __init__(self, count: int, size: int, cosine: float, missed: float = 0.001, per_filter: int = 100):
+        self.codes: list[tuple[np.ndarray, np.ndarray]] = []
+        self.words = 0
+        if count <= BLOCK or cosine <= 0:  # caps tell nothing about vectors at right angles
+            return
         random = np.random.default_rng(5)
-        self.half = max(size // 2, 1)
-        self.turn = np.linalg.qr(random.normal(size=(size, size)))[0]
-        self.codes = [random.normal(size=(self.words, n)) for n in (self.half, size - self.half) if n]
-        self.codes = [c / np.linalg.norm(c, axis=1, keepdims=True) for c in self.codes]
-        self.scale = (size / len(self.codes)) ** 0.5
+        room = max(size, 8)  # short vectors are filled up with zeros
+        # A higher bar keeps the filters of a larger table as small.
+        share = min(0.05, per_filter / count)
+        angles = np.linspace(0, np.pi, 100_001)
+        within = np.cumsum(np.sin(angles) ** (room - 2))
+        self.bar = float(np.cos(angles[np.searchsorted(within, share * within[-1])]))
+        self.words = int(np.ceil((2 / share) ** 0.5))  # a vector has about two filters of each code
+
+        one, other = random.normal(size=(2, 4000, room))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        other *= max(1 - cosine ** 2, 0) ** 0.5 / np.linalg.norm(other, axis=1, keepdims=True)
+        other += cosine * one
+        allowed = missed * len(one)
+        while len(one) > allowed:  # pairs that share no filter yet
+            turn = np.linalg.qr(random.normal(size=(room, room)))[0]
+            code = []
+            for half in (turn[:, :room // 2], turn[:, room // 2:]):
+                words = random.normal(size=(half.shape[1], self.words))
+                code.append(half @ (words / np.linalg.norm(words, axis=0)) / 2 ** 0.5)
+            pairs = [row * self.words ** 2 + found for row, found in (self._reached(x, code) for x in (one, other))]
+            apart = np.ones(len(one), bool)
+            apart[np.intersect1d(*pairs) // self.words ** 2] = False
+            one, other = one[apart], other[apart]
+            self.codes.append((code[0][:size], code[1][:size]))
+
+    def _reached(self, vectors: np.ndarray, code) -> tuple[np.ndarray, np.ndarray]:
+        """Row and filter wherever a vector reaches the bar of a filter of one code, in rising order."""
+        x, y = vectors @ code[0], vectors @ code[1]
+        row, i = np.nonzero(x >= self.bar - y.max(axis=1, keepdims=True))  # no other codeword can reach the bar
+        at, j = np.nonzero(y[row] >= self.bar - x[row, i][:, None])
+        return row[at], i[at] * self.words + j
 
     def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The filters of each unit vector, in rising order."""
-        turned = vectors @ self.turn
-        parts = [turned[:, :self.half] @ self.codes[0].T * self.scale]
-        if len(self.codes) == 1:
-            return [np.flatnonzero(x >= self.bar) for x in parts[0]]
-        parts.append(turned[:, self.half:] @ self.codes[1].T * self.scale)
-        found = []
-        for x, y in zip(*parts):
-            a = np.flatnonzero(x >= self.bar - y.max())  # no other codeword can reach the bar
-            b = np.flatnonzero(y >= self.bar - x.max())
-            i, j = np.nonzero(x[a][:, None] + y[b] >= self.bar)
-            found.append(a[i] * self.words + b[j])
-        return found
+        if not self.codes:
+            return [np.zeros(1, np.int64)] * len(vectors)
+        lists = []
+        for part in np.split(vectors, range(BLOCK, len(vectors), BLOCK)):
+            rows, found = zip(*(self._reached(part, code) for code in self.codes))
+            row = np.concatenate(rows)
+            found = np.concatenate([n * self.words ** 2 + f for n, f in enumerate(found)])
+            lists += np.split(found[np.argsort(row, kind="stable")],
+                              np.cumsum(np.bincount(row, minlength=len(part)))[:-1])
+        return lists
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:

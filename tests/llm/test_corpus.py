@@ -231,3 +231,17 @@ def test_embedding_links_match_brute_force(spark, monkeypatch, block):
     assert all(got[i] == (0, i) for i, _ in odd)
     assert got[204][1] == got[0][1]
     assert embedding_links.embedding_groups(vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000, 200_000, 2_000_000])
+def test_close_embeddings_share_a_filter_in_tables_of_any_size(count):
+    draw = np.random.default_rng(8)
+    caps = embedding_links.CapFilters(count, 64, 0.9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(draw.normal(size=(2000, 64)))
+    aside = draw.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    for cosine in (0.9, 0.999):
+        other = cosine * one + (1 - cosine ** 2) ** 0.5 * aside
+        met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(caps.decode(one), caps.decode(other))]
+        assert np.mean(met) >= 0.995
