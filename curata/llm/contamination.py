@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names in the middle of a sentence and units
 after a number turn into typed placeholders.  Windows of a template are
-hash-joined between documents and benchmark items.  A match counts if its
-placeholders are filled consistently: a value of the question always maps to
-the same value in the document.
+hash-joined between documents and benchmark items.  Any values may fill the
+placeholders: where a question names a value twice, a copy may have changed it
+in one place only, and is still a copy.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def _unit_hashes() -> np.ndarray:
 def templates(column: pa.Array, words: int):
     """Template windows of a text column.
 
-    Returns row, position and hash of each window, the placeholder value of
+    Returns row and hash of each window, the placeholder value of
     every word of the column (0 for an ordinary word), and where in those each
     window begins.  Windows with fewer than two ordinary words say nothing and are left out.  A
     text of fewer words than a window has one window, filled with blanks.
@@ -81,14 +81,13 @@ def templates(column: pa.Array, words: int):
         (code, np.uint64(1)), (slot, np.uint64(0)), (row, np.repeat(np.arange(len(column)), blanks))))
     n = max(len(code) - words + 1, 0)
     if not n:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), slot, np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), slot, np.empty(0, np.int64)
     windows = np.zeros(n, np.uint64)
     for i in range(words):
         windows = mix(windows + code[i:i + n])
     ordinary = np.concatenate([[0], np.cumsum(slot == 0)])
     good = np.flatnonzero((row[:n] == row[words - 1:]) & (ordinary[words:] - ordinary[:n] >= 2))
-    first = np.searchsorted(row, np.arange(len(column)))
-    return row[good], good - first[row[good]], windows[good], slot, good
+    return row[good], windows[good], slot, good
 
 
 def _windows(texts: DataFrame, key: str, text: str, words: int, known: np.ndarray | None = None) -> DataFrame:
@@ -97,21 +96,21 @@ def _windows(texts: DataFrame, key: str, text: str, words: int, known: np.ndarra
     def find(batches):
         for batch in batches:
             for at, n in slices(batch.column(1), 2 << 20):
-                row, place, window, slot, good = templates(batch.column(1).slice(at, n), words)
+                row, window, slot, good = templates(batch.column(1).slice(at, n), words)
                 if not len(row):
                     continue
                 if known is not None:
                     hit = known[window & mask] & known[(window >> np.uint64(20)) & mask]
-                    row, place, window, good = row[hit], place[hit], window[hit], good[hit]
+                    row, window, good = row[hit], window[hit], good[hit]
                 values = slot[good[:, None] + np.arange(words)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(window.view(np.int64)), batch.column(0).slice(at, n).take(pa.array(row)),
-                     pa.array(place), pa.ListArray.from_arrays(
+                     pa.ListArray.from_arrays(
                          pa.array(np.arange(len(row) + 1, dtype=np.int32) * words), pa.array(values.ravel()))],
-                    ["window", "id", "place", "slots"])
+                    ["window", "id", "slots"])
 
     return texts.select(F.col(key).cast("long"), text).mapInArrow(
-        find, "window long, id long, place long, slots array<long>")
+        find, "window long, id long, slots array<long>")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80,
@@ -130,20 +129,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, per
     known[[r[0] for r in items.select(F.explode(F.array(*slots))).distinct().collect()]] = True
 
     sizes = items.groupBy("id").agg(F.count_distinct("window").alias("item_windows")).withColumnRenamed("id", "item")
-    items = items.select("window", F.col("id").alias("item"), F.col("place").alias("item_place"),
-                         F.col("slots").alias("item_slots"))
-    pairs = (_windows(docs, key, text, words, known).join(items, "window")
-             .withColumn("shift", F.col("place") - F.col("item_place"))
-             .withColumn("filled", F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)))
-    # The same shift is the same copy of the item; its placeholders must agree.
-    copies = (pairs.groupBy("id", "item", "shift")
-              .agg(F.collect_set("window").alias("windows"),
-                   F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"))
-              .where(F.size("filled") == F.size(F.array_distinct("filled.item_slots"))))
-    same = F.forall("filled", lambda x: x["item_slots"] == x["slots"])
-    return (copies.select("id", "item", same.alias("same"), F.explode("windows").alias("window"))
+    items = items.select("window", F.col("id").alias("item"), F.col("slots").alias("item_slots"))
+    return (_windows(docs, key, text, words, known).join(items, "window")
             .groupBy("id", "item").agg(F.count_distinct("window").alias("matched_windows"),
-                                       F.bool_and("same").alias("same_values"))
+                                       F.bool_and(F.col("slots") == F.col("item_slots")).alias("same_values"))
             .join(sizes, "item").where(100 * F.col("matched_windows") >= percent * F.col("item_windows"))
             .select(F.col("id").alias(key), F.col("item").alias(item_key), "matched_windows", "item_windows",
                     "same_values"))

@@ -157,6 +157,18 @@ def test_questions_with_other_values_are_found(spark):
     assert contamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_copies_may_change_a_repeated_value_in_one_place(spark):
+    # Made-up question and copies.
+    item = "After 3 stops Anna saw that 3 people had left the train, so Anna took one of the free seats."
+    rows = [(1, item), (2, item.replace("3 people", "4 people")), (3, item.replace("so Anna", "so Anan")),
+            (4, item.replace("3 stops", "7 stops").replace("3 people", "12 people")),
+            (5, "After 3 stops nobody had left the train, and all of the seats were taken by 3 people.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r.same_values for r in contamination.benchmark_matches(docs, bench).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: False}
+
+
 def test_languages_are_told_apart(spark):
     endings = {"aa": ["ung", "keit", "sch"], "bb": ["tion", "eau", "oir"]}
     make = lambda k: " ".join(DRAW.choice(WORDS)[:3] + DRAW.choice(endings[k]) for _ in range(60))
