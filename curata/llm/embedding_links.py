@@ -120,30 +120,31 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id
     """Link vectors with a cosine of at least ``cosine`` and group them.
 
     Returns (key, n_links, component_id, kept).  ``key`` holds distinct
-    integers.  Vectors that are null or zero, hold null or non-finite numbers, or
-    have another length than most, are linked with nothing.  Equal vectors are
-    compared as one and counted as many.
+    integers.  Vectors of each length are compared among themselves.  Vectors that
+    are null or zero, or hold null or non-finite numbers, are linked with nothing.
+    Equal vectors are compared as one and counted as many.
     """
     numbers = F.col(embedding).cast("array<double>")
     sound = (F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
              & F.exists(numbers, lambda x: x != 0))
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(embedding).alias("vector"),
                           F.coalesce(sound, F.lit(False)).alias("sound"))
-    sizes = rows.where("sound").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = (sizes["size"], sizes["count"]) if sizes else (1, 0)
-    sound = F.col("sound") & (F.size("vector") == size)
-    classes = stored(rows.where(sound).groupBy("vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies")),
+    classes = stored(rows.where("sound").groupBy("vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies")),
                      "vector-classes")
-    caps = CapFilters(count, size, cosine)
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().where(F.col("count") > BLOCK).collect()
+    caps = {r["length"]: CapFilters(r["count"], r["length"], cosine) for r in lengths}
+    few = CapFilters(0, 1, cosine)
 
     def place(batches):
         for batch in batches:
-            if len(batch):
-                found = caps.decode(unit_vectors(batch.column(2)))
+            sizes = np.asarray(batch.column(2).value_lengths())
+            for size in np.unique(sizes):
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                found = caps.get(int(size), few).decode(unit_vectors(part.column(2)))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]), pa.int32()),
-                    pa.array(np.concatenate(found), pa.int64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "copies", "vector", "filters"])
+                    pa.array(np.concatenate(found) + (int(size) << 40), pa.int64()))  # each length has its own filters
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], ["id", "copies", "vector", "filters"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     placed = stored(classes.select(F.col("lead").alias("id"), "copies", "vector").mapInArrow(
@@ -161,7 +162,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id
     def meet(table: pa.Table):
         table = table.combine_chunks()
         here, i, j, own, ids, copies = (np.asarray(table[c]) for c in ("filter", "i", "j", "own", "id", "copies"))
-        units = unit_vectors(table["vector"].chunk(0))
+        vectors = table["vector"].chunk(0)
         lists = table["filters"].chunk(0)
         flat, at = np.asarray(lists.flatten()), np.asarray(lists.offsets)
         at = at - at[0]
@@ -169,7 +170,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id
         for a, b in zip(new, [*new[1:], len(here)]):
             if b - a > 1:
                 filters = [flat[at[x]:at[x + 1]] for x in range(a, b)]
-                found = _links(units[a:b], ids[a:b], copies[a:b], filters, own[a:b], (i[a], j[a]), here[a], cosine)
+                found = _links(unit_vectors(vectors.slice(a, b - a)), ids[a:b], copies[a:b], filters, own[a:b], (i[a], j[a]), here[a], cosine)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["id", "links", "root"])
 
     def compare(batches):
@@ -197,7 +198,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id
                 .join(groups.withColumnRenamed("id", "lead"), "lead", "left")
                 .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                         F.coalesce("component", "lead").alias("component")))
-    out = rows.where(sound).join(of_class, "vector").select("id", "links", "component").union(
-        rows.where(~sound | F.col("vector").isNull()).select("id", F.lit(0).cast("long"), "id"))
+    out = rows.where("sound").join(of_class, "vector").select("id", "links", "component").union(
+        rows.where("not sound").select("id", F.lit(0).cast("long"), "id"))
     return out.select(F.col("id").alias(key), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
                       (F.col("id") == F.col("component")).alias("kept"))

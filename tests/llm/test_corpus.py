@@ -257,3 +257,19 @@ def test_close_embeddings_share_a_filter_in_tables_of_any_size(count):
         other = cosine * one + (1 - cosine ** 2) ** 0.5 * aside
         met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(caps.decode(one), caps.decode(other))]
         assert np.mean(met) >= 0.995
+
+
+@pytest.mark.parametrize("block", [1024, 8])
+def test_embeddings_of_each_length_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_links, "BLOCK", block)
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=32).tolist()) for i in range(20)]
+    for i, size in enumerate([16] * 10 + [3]):
+        vector = draw.normal(size=size)
+        rows += [(100 + 10 * i + n, (vector * (n + 1)).tolist()) for n in range(2)]
+    rows += [(300, rows[-1][1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links.embedding_groups(vectors).collect()}
+    assert all(got[i] == (0, i) for i in range(20))
+    assert all(got[i] == (1, i // 10 * 10) for i in got if 100 <= i < 200)
+    assert got[200] == got[201] == got[300] == (2, 200)
