@@ -217,7 +217,7 @@ class _Practice(Page):
 
 def train_main_text_model(pages: DataFrame, html: str = "html", sample: int = 200, practice: int = 600) -> BoostedTrees:
     """Fit the trees on practice pages whose sentences come from at most ``sample`` of the given pages."""
-    rows = pages.where(F.length(html) > 0).orderBy(F.xxhash64(html)).select(F.substring(html, 1, 20_000)).limit(sample).collect()
+    rows = pages.where(F.length(html) > 0).orderBy(F.xxhash64(html)).select(html).limit(sample).collect()
     sentences = sorted({s for r in rows for _, text in Page(r[0]).blocks() for s in re.findall(r"[^.!?]+[.!?]+", text)})
     sentences = [s.strip() for s in sentences if s.strip()] or ["A line of text.", "Another one, a little longer than that."]
     sentences = [s.replace("<", "").replace("&", "") for s in sentences]

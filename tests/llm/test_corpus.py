@@ -223,6 +223,14 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+def test_pages_with_a_long_head_are_learned_from(spark, monkeypatch):
+    seen, make = set(), main_text.practice_page
+    monkeypatch.setattr(main_text, "practice_page", lambda sentences, draw: seen.update(sentences) or make(sentences, draw))
+    page = f"<html><head><style>{'p {} ' * 8000}</style></head><body><p>Far down the page.</p></body></html>"
+    main_text.train_main_text_model(spark.createDataFrame([(page,)], "html string"), practice=20)
+    assert seen == {"Far down the page."}
+
+
 @pytest.mark.parametrize("block", [1024, 8])
 def test_embedding_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_links, "BLOCK", block)
