@@ -116,6 +116,14 @@ def _dictionaries(toxic: list[set], ordinary: list[set]) -> ToxicityModel:
     return ToxicityModel(_COMMON.tobytes() + data(common, 6000), data(chosen, 2000))
 
 
+def _thinned(labels: DataFrame, counts: dict, per_class: int) -> DataFrame:
+    """The rows with the smallest hashes of ``key``, about three times ``per_class`` of each label."""
+    share = {k: 3 * per_class / n for k, n in counts.items() if n > 3 * per_class}
+    for k, part in share.items():
+        labels = labels.where((F.col("label") != k) | (F.xxhash64("key") < int((part - 0.5) * 2 ** 64)))
+    return labels
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                          label: str = "toxic", per_class: int = 2000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many ordinary documents, chosen by a hash of the key.
@@ -123,8 +131,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     Rows without a label, and labels without a document, are not learned from.
     """
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    sample = (labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label in (0, 1)")
-              .withColumn("rank", rank).where(F.col("rank") <= per_class).drop("rank"))
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label in (0, 1)")
+    full = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    # Thin out by hash first, so that only a few times the bound is ranked.
+    sample = (_thinned(known, full, per_class).withColumn("rank", rank).where(F.col("rank") <= per_class).drop("rank"))
 
     def words_of(batches):
         for batch in batches:
@@ -150,7 +160,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
             for words in pick(rows, y)[1 - half::2]:
                 counts[y, min(max([0, *model.distances(list(words))]), LARGEST)] += 1
     # The sample holds the classes in other shares than the labels do.
-    full = {r["label"]: r["count"] for r in labels.groupBy(F.col(label).alias("label")).count().collect()}
     weights = np.array([full.get(y, 0) / max(len(pick(rows, y)), 1) for y in (0, 1)])
     model = _dictionaries(pick(rows, 1), pick(rows, 0))
     model.probabilities = _rising(counts * weights[:, None])

@@ -196,6 +196,16 @@ def test_toxic_words_are_found(spark):
     assert toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels.limit(0))).count() == 242
 
 
+def test_few_labels_are_ranked_and_the_same_ones_chosen(spark):
+    labels = spark.range(40_000).selectExpr("id as key", "int(id % 10 = 0) as label", "xxhash64(id) as place")
+    rows = toxicity._thinned(labels, {0: 36_000, 1: 4_000}, 500).collect()
+    everything = labels.collect()
+    for label in (0, 1):
+        places = sorted(r.place for r in rows if r.label == label)
+        assert 1000 < len(places) < 2000
+        assert places == sorted(r.place for r in everything if r.label == label)[:len(places)]
+
+
 def test_archives_read_back(spark, tmp_path):
     pages = {1: "<p>é</p>", 2: None, 3: "<p>é</p>", 4: "", 5: "a\r\n\r\nb" * 50, 6: "x"}
     table = spark.createDataFrame([(k, f"http://a/{k} \n" if k != 6 else None, h, "x") for k, h in pages.items()],
