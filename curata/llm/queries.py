@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm import (
+    collocations,
     contamination,
     embedding_links,
     language,
     main_text,
     near_duplicates,
     packing,
+    partial_matching,
+    ranked_search,
     repeated_spans,
     token_files,
     toxicity,
@@ -104,3 +107,21 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     text = main_text.main_text(F.col("html"), main_text.train_main_text_model(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a byte-level language model; rows marked held_out took no part in training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = partial_matching.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), most=10)
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.collocations(read_table(spark, root, "documents"), least=30, most=2000)
