@@ -8,6 +8,7 @@ part goes through the tokenizer once and its ids are looked up afterwards.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
 _ENCODERS: dict[str, "WordEncoder"] = {}
 #: White space next to white space: such runs must stay in one part.
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][ \n]"
@@ -28,6 +30,13 @@ def encoder(path: str) -> "WordEncoder":
     return _ENCODERS[path]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on after a task, beside others."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def slices(column: pa.Array, max_bytes: int = 1 << 20):
     """(first row, row count) of consecutive runs of rows holding about ``max_bytes`` of text."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64))
@@ -36,7 +45,7 @@ def slices(column: pa.Array, max_bytes: int = 1 << 20):
         end = max(at + 1, int(np.searchsorted(sizes, done + max_bytes, "right")))
         yield at, end - at
         at, done = end, int(sizes[end - 1])
-    pa.default_memory_pool().release_unused()  # Python workers live on after a task
+    give_back_memory()
 
 
 class WordEncoder:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.chunks import slices
+from curata.llm.chunks import give_back_memory, slices
 from curata.llm.hashing import mix, prefix_hashes, substring_hashes, text_bytes
 from curata.llm.storage import stored
 
@@ -120,14 +120,13 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
             found, n = tally(np.concatenate(keys), np.concatenate(counts))
             one = lambda x: pa.array([x], pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([np.concatenate(ids)], pa.list_(pa.int64())),
-                 pa.array([np.concatenate(learn)], pa.list_(pa.bool_())),
-                 pa.array([np.concatenate(sizes)], pa.list_(pa.int64())),
-                 one(zstandard.compress(b"".join(texts), 3)), one(found.tobytes()), one(n.astype(np.int64).tobytes())],
-                ["block", "ids", "learn", "sizes", "text", "keys", "counts"])
+                [pa.array([block]), *(pa.array([[x.tolist() for x in part]], pa.list_(pa.list_(kind))) for part, kind in (
+                    (ids, pa.int64()), (learn, pa.bool_()), (sizes, pa.int64()))),
+                 pa.array([texts], pa.list_(pa.binary())), one(found.tobytes()), one(n.astype(np.int64).tobytes())],
+                ["block", "ids", "learn", "sizes", "texts", "keys", "counts"])
 
         for batch in batches:
-            for at, n in slices(batch.column(1), 2 << 20):
+            for at, n in slices(batch.column(1)):
                 data, bounds = spelled(batch.column(1).slice(at, n))
                 use = np.asarray(batch.column(2).slice(at, n))
                 own, text, words, of = text_keys(data, bounds)
@@ -139,7 +138,7 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
                 ids.append(np.asarray(batch.column(0).slice(at, n)))
                 learn.append(use)
                 sizes.append(np.diff(bounds))
-                texts.append(data.tobytes())
+                texts.append(zstandard.compress(data.tobytes(), 3))
                 held += len(data)
                 if len(keys) > 16:
                     merged = tally(np.concatenate(keys), np.concatenate(counts))
@@ -151,8 +150,8 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
         if ids:
             yield row()
 
-    return docs.mapInArrow(gather, "block long, ids array<long>, learn array<boolean>, sizes array<long>, "
-                                   "text binary, keys binary, counts binary")
+    return docs.mapInArrow(gather, "block long, ids array<array<long>>, learn array<array<boolean>>, "
+                                   "sizes array<array<long>>, texts array<binary>, keys binary, counts binary")
 
 
 def _dealt(blocks: DataFrame, column: str | None, buckets: int) -> DataFrame:
@@ -252,7 +251,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     blocks = stored(_blocks(docs.select(F.col(key).cast("long"), text, F.coalesce(learn, F.lit(False))), block_bytes),
                     "text-blocks")
     entries = blocks.agg(F.sum(F.length("keys"))).first()[0] or 0
-    buckets = entries // (16 << 20) + 1
+    buckets = entries // (8 << 20) + 1
     merged = stored(_dealt(blocks, "counts", buckets).groupBy("bucket").applyInArrow(_merge, "key long, n long"), "key-counts")
 
     n, v, strings = merged.agg(F.sum(F.when(F.col("key") < 0, F.col("n"))), F.expr("count_if(key < 0 and n > 0)"),
@@ -271,7 +270,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         return pa.table([keys.view(np.int64), found], names=["key", "value"])
 
     # One family has at most 256 ** (ORDER - LOW + 1) strings, however large the corpus is.
-    family = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND((1 << 8 * LOW) - 1)), F.lit(strings // 1_000_000 + 1))
+    family = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND((1 << 8 * LOW) - 1)), F.lit(strings // 500_000 + 1))
     values = (merged.where("key >= 0").groupBy(family.alias("family")).applyInArrow(predict, "key long, value double")
               .union(merged.where("key < 0").select("key", F.col("n").cast("double"))))
 
@@ -304,27 +303,22 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         logs, counts = np.empty(split), np.empty(len(keys) - split)
         logs[np.argsort(of[:split], kind="stable")] = _joined(answers["logs"], np.float32)
         counts[np.argsort(of[split:], kind="stable")] = _joined(answers["counts"], np.int64)
-        data = np.frombuffer(zstandard.decompress(row["text"]), np.uint8)
-        bounds = np.concatenate([[0], np.cumsum(row["sizes"])])
         base = np.log10((counts + 1) / (tokens + words + 1))
         of_string, of_word = Places(keys[:split]), Places(keys[split:])
-        columns, at = [], 0
-        while at < len(bounds) - 1:  # a few megabytes at a time
-            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (2 << 20), "right")) - 1)
-            own, text, word, of = text_keys(data[bounds[at]:bounds[end]], bounds[at:end + 1] - bounds[at])
-            total = lambda where, x: np.bincount(where, x, end - at)
+        columns = []
+        for ids, learned, sizes, text in zip(row["ids"], row["learn"], row["sizes"], row["texts"]):
+            data, bounds = np.frombuffer(zstandard.decompress(text), np.uint8), np.concatenate([[0], np.cumsum(sizes)])
+            own, text, word, of = text_keys(data, bounds)
+            total = lambda where, x: np.bincount(where, x, len(ids))
             place = of_word(word)
-            columns.append([total(of, None), total(of, counts[place] > 0), total(of, base[place]),
-                            total(text, logs[of_string(own)])])
-            at = end
-        n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*columns))
-        return pa.table([pa.array(row["ids"], pa.int64()), pa.array(row["learn"], pa.bool_()), pa.array(n_tokens, pa.int64()),
-                         pa.array(n_known.astype(np.int64)), pa.array(np.full(len(n_tokens), tokens, np.int64)),
-                         base_score, score],
+            columns.append([np.array(ids), np.array(learned), total(of, None), total(of, counts[place] > 0).astype(np.int64),
+                            np.full(len(ids), tokens), total(of, base[place]), total(text, logs[of_string(own)])])
+        give_back_memory()
+        return pa.table([np.concatenate(x) for x in zip(*columns)],
                         names=[key, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # As many tasks as blocks: compressed text is small, but takes time.
-    return (blocks.select("block", "ids", "learn", "sizes", "text", "keys")
+    return (blocks.select("block", "ids", "learn", "sizes", "texts", "keys")
             .repartition(max(blocks.count(), 1), "block").groupBy("block")
             .cogroup(answers.groupBy("block"))
             .applyInArrow(add_up, f"`{key}` long, learned boolean, n_tokens long, n_known long, train_tokens long, "
