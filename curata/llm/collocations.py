@@ -73,21 +73,43 @@ def split_words(languages: pa.Array, texts: pa.Array):
     return data, start, end, name, breaks[start] + row, row
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
+def _added_up(tables: list[tuple]) -> tuple:
+    """One table of distinct names from several (name, times, further columns)."""
+    name, times, *more = (np.concatenate(x) for x in zip(*tables))
+    _, first, of = np.unique(name, return_index=True, return_inverse=True)
+    return (name[first], np.bincount(of, times, len(first)).astype(np.int64), *(x[first] for x in more))
+
+
+def _counted(texts: DataFrame, find, columns: str) -> DataFrame:
+    """Count what ``find`` lists for some texts, once per batch, and add the batches up.
+
+    ``find`` takes languages and texts and returns (name, times, further columns).
+    """
+    names = [c.split()[0] for c in columns.split(", ")]
+
     def count(batches):
         for batch in batches:
-            for at, n in slices(batch.column(1), 2 << 20):
-                languages = batch.column(0).slice(at, n)
-                data, start, end, name, _, row = split_words(languages, batch.column(1).slice(at, n))
-                _, first, times = np.unique(name, return_index=True, return_counts=True)
-                raw = data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [languages.take(pa.array(row[first])),
-                     pa.array([raw[a:b] for a, b in zip(start[first], end[first])], pa.binary()).cast(pa.string()),
-                     pa.array(times)], ["language", "word", "n"])
+            tables = []
+            for at, n in slices(batch.column(1), 512 << 10):
+                tables.append(find(batch.column(0).slice(at, n), batch.column(1).slice(at, n)))
+                if len(tables) == 16:
+                    tables = [_added_up(tables)]
+            if tables:
+                _, times, *found = _added_up(tables)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(times)], [*names, "n"])
 
-    return (texts.mapInArrow(count, "language string, word string, n long")
-            .groupBy("language", "word").agg(F.sum("n").alias("n")))
+    return texts.mapInArrow(count, f"{columns}, n long").groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    def find(languages, texts):
+        data, start, end, name, _, row = split_words(languages, texts)
+        name, first, times = np.unique(name, return_index=True, return_counts=True)
+        raw = data.tobytes()
+        words = np.array([raw[a:b].decode() for a, b in zip(start[first], end[first])], object)
+        return name, times, np.array(languages.to_pylist(), object)[row[first]], words
+
+    return _counted(texts, find, "language string, word string")
 
 
 def _stripes(texts: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
@@ -99,23 +121,18 @@ def _stripes(texts: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
         slot = names >> np.uint64(64 - FILTER_BITS)
         return frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-    def count(batches):
-        for batch in batches:
-            for at, n in slices(batch.column(1), 2 << 20):
-                _, _, _, name, piece, _ = split_words(batch.column(0).slice(at, n), batch.column(1).slice(at, n))
-                prefix = name
-                for k in range(1, size - 1):
-                    prefix = _longer(prefix[:-1], name[k:])
-                known = passes(prefix)
-                here = np.flatnonzero(known[:-1] & known[1:] & (piece[:len(prefix) - 1] == piece[size - 1:]))
-                prefix, word = prefix[here], name[here + size - 1]
-                _, first, times = np.unique(_longer(prefix, word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(times)],
-                    ["prefix", "word", "n"])
-
-    return (texts.mapInArrow(count, "prefix long, word long, n long")
-            .groupBy("prefix", "word").agg(F.sum("n").alias("n")))
+    def find(languages, texts):
+        _, _, _, name, piece, _ = split_words(languages, texts)
+        prefix = name
+        for k in range(1, size - 1):
+            prefix = _longer(prefix[:-1], name[k:])
+        known = passes(prefix)
+        here = np.flatnonzero(known[:-1] & known[1:] & (piece[:len(prefix) - 1] == piece[size - 1:]))
+        prefix, word = prefix[here], name[here + size - 1]
+        phrase, first, times = np.unique(_longer(prefix, word), return_index=True, return_counts=True)
+        return phrase, times, prefix[first].view(np.int64), word[first].view(np.int64)
+
+    return _counted(texts, find, "prefix long, word long")
 
 
 def _filter(phrases: DataFrame) -> np.ndarray:

@@ -126,7 +126,7 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
                 ["block", "ids", "learn", "sizes", "texts", "keys", "counts"])
 
         for batch in batches:
-            for at, n in slices(batch.column(1)):
+            for at, n in slices(batch.column(1), 512 << 10):
                 data, bounds = spelled(batch.column(1).slice(at, n))
                 use = np.asarray(batch.column(2).slice(at, n))
                 own, text, words, of = text_keys(data, bounds)
@@ -140,7 +140,7 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
                 sizes.append(np.diff(bounds))
                 texts.append(zstandard.compress(data.tobytes(), 3))
                 held += len(data)
-                if len(keys) > 16:
+                if len(keys) > 32:
                     merged = tally(np.concatenate(keys), np.concatenate(counts))
                     keys, counts = [merged[0]], [merged[1]]
                 if held >= most:
@@ -181,6 +181,7 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 def _merge(table: pa.Table) -> pa.Table:
     keys, counts = tally(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+    give_back_memory()
     return pa.table([keys.view(np.int64), counts], names=["key", "n"])
 
 
@@ -267,10 +268,11 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
         found = Trie(keys[counts > 0], counts[counts > 0], low).log10(keys)
+        give_back_memory()
         return pa.table([keys.view(np.int64), found], names=["key", "value"])
 
     # One family has at most 256 ** (ORDER - LOW + 1) strings, however large the corpus is.
-    family = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND((1 << 8 * LOW) - 1)), F.lit(strings // 500_000 + 1))
+    family = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND((1 << 8 * LOW) - 1)), F.lit(strings // 200_000 + 1))
     values = (merged.where("key >= 0").groupBy(family.alias("family")).applyInArrow(predict, "key long, value double")
               .union(merged.where("key < 0").select("key", F.col("n").cast("double"))))
 
