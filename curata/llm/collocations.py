@@ -13,12 +13,12 @@ its rest occur, and how much of a phrase lies within one longer phrase.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from curata.llm.chunks import slices
 from curata.llm.hashing import mix, prefix_hashes, substring_hashes, text_bytes
@@ -45,18 +45,6 @@ def _longer(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(prefix * np.uint64(3) + word)
 
 
-@F.arrow_udf(LongType())
-def word_name(language: pa.Array, word: pa.Array) -> pa.Array:
-    """The name of a word of a language."""
-    return pa.array(_longer(_names(language), _names(word)).view(np.int64))
-
-
-@F.arrow_udf(LongType())
-def phrase_name(prefix: pa.Array, word: pa.Array) -> pa.Array:
-    """The name of a prefix with one more word."""
-    return pa.array(_longer(*(np.asarray(x).view(np.uint64) for x in (prefix, word))).view(np.int64))
-
-
 def split_words(languages: pa.Array, texts: pa.Array):
     """The bytes of all texts, where their words begin and end, the words' names, and the piece each is in."""
     data, bounds = text_bytes(texts)
@@ -107,15 +95,15 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         name, first, times = np.unique(name, return_index=True, return_counts=True)
         raw = data.tobytes()
         words = np.array([raw[a:b].decode() for a, b in zip(start[first], end[first])], object)
-        return name, times, np.array(languages.to_pylist(), object)[row[first]], words
+        return name, times, name.view(np.int64), np.array(languages.to_pylist(), object)[row[first]], words
 
-    return _counted(texts, find, "language string, word string")
+    return _counted(texts, find, "phrase long, language string, word string")
 
 
 def _stripes(texts: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
-    """How often each word follows each prefix of ``size - 1`` words, as (prefix, word, n).
+    """How often each word follows each prefix of ``size - 1`` words, as (prefix, rest, phrase, n).
 
-    Phrases are counted if their first and their last ``size - 1`` words are in the filter.
+    ``rest`` is the phrase without its first word and so names the word that follows.  Phrases are counted if their first and their last ``size - 1`` words are in the filter.
     """
     def passes(names):
         slot = names >> np.uint64(64 - FILTER_BITS)
@@ -128,11 +116,11 @@ def _stripes(texts: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
             prefix = _longer(prefix[:-1], name[k:])
         known = passes(prefix)
         here = np.flatnonzero(known[:-1] & known[1:] & (piece[:len(prefix) - 1] == piece[size - 1:]))
-        prefix, word = prefix[here], name[here + size - 1]
-        phrase, first, times = np.unique(_longer(prefix, word), return_index=True, return_counts=True)
-        return phrase, times, prefix[first].view(np.int64), word[first].view(np.int64)
+        phrase, first, times = np.unique(_longer(prefix[here], name[here + size - 1]), return_index=True, return_counts=True)
+        here = here[first]
+        return phrase, times, *(x.view(np.int64) for x in (prefix[here], prefix[here + 1], phrase))
 
-    return _counted(texts, find, "prefix long, word long")
+    return _counted(texts, find, "prefix long, rest long, phrase long")
 
 
 def _filter(phrases: DataFrame) -> np.ndarray:
@@ -164,41 +152,30 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, percent: in
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = stored(_word_counts(texts), "word-counts")
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    words = stored(counts.where(F.col("n") >= least)
-                   .withColumn("phrase", word_name("language", "word")), "frequent-words")
+    words = stored(counts.where(F.col("n") >= least), "frequent-words")
 
-    levels = [words.select("phrase", "n", F.array("phrase").alias("words"))]
+    # Every phrase has the names of its beginnings and of its ends, by length.
+    levels = [words.select("phrase", "n", *[F.array("phrase").alias(c) for c in ("words", "starts", "ends")])]
     for size in range(2, MOST_WORDS + 1):
         shorter = levels[-1]
-        found = (_stripes(texts, size, _filter(shorter)).where(F.col("n") >= least)
-                 .withColumn("phrase", phrase_name("prefix", "word")))
+        found = _stripes(texts, size, _filter(shorter)).where(F.col("n") >= least)
         levels.append(stored(
-            found.join(shorter.select(F.col("phrase").alias("prefix"), "words"), "prefix")
-            .select("phrase", "n", F.concat("words", F.array("word")).alias("words")), f"stripes-{size}"))
-
-    # The name of the words from i to j of a phrase.
-    def part(i, j):
-        name = F.col("words")[i]
-        for k in range(i + 1, j):
-            name = phrase_name(name, F.col("words")[k])
-        return name
-
-    known = levels[0].select("phrase", "n")
-    for level in levels[1:-1]:
-        known = known.union(level.select("phrase", "n"))
-    cuts, within = [], []
-    for size, level in enumerate(levels[1:], 2):
-        for k in range(1, size):
-            cuts.append(level.select("phrase", "n", "words", F.lit(k).alias("k"), part(0, k).alias("left"),
-                                     part(k, size).alias("right")))
-        if size > 2:
-            within += [level.select(part(0, size - 1).alias("phrase"), F.col("n").alias("longer")),
-                       level.select(part(1, size).alias("phrase"), F.col("n").alias("longer"))]
-    union = lambda tables: tables[0] if len(tables) == 1 else tables[0].union(union(tables[1:]))
-    longest = union(within).groupBy("phrase").agg(F.max("longer").alias("longer"))
+            found.join(shorter.select(F.col("phrase").alias("prefix"), "words", "starts"), "prefix")
+            .join(shorter.select(F.col("phrase").alias("rest"), F.element_at("words", -1).alias("last"), "ends"), "rest")
+            .select("phrase", "n", F.concat("words", F.array("last")).alias("words"),
+                    *[F.concat(c, F.array("phrase")).alias(c) for c in ("starts", "ends")]), f"stripes-{size}"))
+
+    known = reduce(DataFrame.union, [level.select("phrase", "n") for level in levels[:-1]])
+    phrases = reduce(DataFrame.union, levels[1:])
+    cuts = (phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
+            .select("phrase", "n", "words", "k", F.element_at("starts", F.col("k")).alias("left"),
+                    F.element_at("ends", F.size("words") - F.col("k")).alias("right")))
+    # A phrase within a longer one is also within one that is longer by a word, and as frequent.
+    longest = (phrases.select("n", F.explode(F.array(F.element_at("starts", -2), F.element_at("ends", -2))).alias("phrase"))
+               .groupBy("phrase").agg(F.max("n").alias("longer")))
 
     wide = lambda c: F.col(c).cast("decimal(38,0)")
-    scored = (union(cuts).join(known.select(F.col("phrase").alias("left"), F.col("n").alias("l")), "left")
+    scored = (cuts.join(known.select(F.col("phrase").alias("left"), F.col("n").alias("l")), "left")
               .join(known.select(F.col("phrase").alias("right"), F.col("n").alias("r")), "right")
               .withColumn("score", F.call_function("div", (wide("n") * 2_000_000).cast("decimal(38,0)"),
                                                    (wide("l") + wide("r")).cast("decimal(38,0)")))

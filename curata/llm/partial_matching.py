@@ -182,7 +182,8 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 def _merge(table: pa.Table) -> pa.Table:
     keys, counts = tally(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
     give_back_memory()
-    return pa.table([keys.view(np.int64), counts], names=["key", "n"])
+    return pa.table([np.full(len(keys), table["bucket"][0].as_py(), np.int32), keys.view(np.int64), counts],
+                    names=["bucket", "key", "n"])
 
 
 class Trie:
@@ -253,7 +254,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                     "text-blocks")
     entries = blocks.agg(F.sum(F.length("keys"))).first()[0] or 0
     buckets = entries // (8 << 20) + 1
-    merged = stored(_dealt(blocks, "counts", buckets).groupBy("bucket").applyInArrow(_merge, "key long, n long"), "key-counts")
+    merged = stored(_dealt(blocks, "counts", buckets).groupBy("bucket").applyInArrow(_merge, "bucket int, key long, n long"), "key-counts")
 
     n, v, strings = merged.agg(F.sum(F.when(F.col("key") < 0, F.col("n"))), F.expr("count_if(key < 0 and n > 0)"),
                                F.expr("count_if(key >= 0)")).first()
@@ -269,17 +270,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         keys, counts = keys[order], counts[order]
         found = Trie(keys[counts > 0], counts[counts > 0], low).log10(keys)
         give_back_memory()
-        return pa.table([keys.view(np.int64), found], names=["key", "value"])
+        return pa.table([np.asarray(table["bucket"])[order], keys.view(np.int64), found], names=["bucket", "key", "value"])
 
     # One family has at most 256 ** (ORDER - LOW + 1) strings, however large the corpus is.
     family = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND((1 << 8 * LOW) - 1)), F.lit(strings // 200_000 + 1))
-    values = (merged.where("key >= 0").groupBy(family.alias("family")).applyInArrow(predict, "key long, value double")
-              .union(merged.where("key < 0").select("key", F.col("n").cast("double"))))
-
-    def bucketed(batches):
-        for batch in batches:
-            of = mix(np.asarray(batch.column(0)).view(np.uint64)) % np.uint64(buckets)
-            yield pa.RecordBatch.from_arrays([pa.array(of.astype(np.int32)), *batch.columns], ["bucket", "key", "value"])
+    values = (merged.where("key >= 0").groupBy(family.alias("family")).applyInArrow(predict, "bucket int, key long, value double")
+              .union(merged.where("key < 0").select("bucket", "key", F.col("n").cast("double"))))
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys = np.asarray(known["key"]).view(np.uint64)
@@ -294,7 +290,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             names=["block", "bucket", "logs", "counts"])
 
     answers = (_dealt(blocks, None, buckets).groupBy("bucket")
-               .cogroup(values.mapInArrow(bucketed, "bucket int, key long, value double").groupBy("bucket"))
+               .cogroup(values.groupBy("bucket"))
                .applyInArrow(answer, "block long, bucket int, logs binary, counts binary"))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
