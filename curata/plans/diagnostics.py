@@ -30,7 +30,7 @@ def _events_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, root: str) -> DataFrame:
-    return L.task_rows(L.events(_lines(spark, root), [L.TASK_END]))
+    return L.task_rows(L.events(_lines(spark, root), [L.TASK_END], L.TASK_FIELDS))
 
 
 def event_log_tasks(spark: SparkSession, root: str) -> DataFrame:

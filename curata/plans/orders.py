@@ -172,10 +172,11 @@ def quality_policy_outcomes(spark: SparkSession, root: str, out_root: str | None
 
 
 def quality_on_write_single_pass(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Publish the clean zone and collect row-level quality counts during that same write.
+    """Publish the clean zone and collect row-level quality counts while the input is read for it.
 
-    The counts are an ``Observation`` on the input rows: they are gathered
-    by the write's own scan, so the input is read once.
+    The tasks that read the input also write its valid rows, and count all rows
+    as they do.  Spark takes the counts of each such task once, even if it has to
+    run one again, and repeated orders are dropped from the written rows.
     """
     pub = _publisher(spark, "quality_on_write_single_pass", out_root)
     aligned = inputs.aligned_landing(spark, root, carry=("ingested_at",))
@@ -183,7 +184,8 @@ def quality_on_write_single_pass(spark: SparkSession, root: str, out_root: str |
     counted = aligned.observe(obs, F.count(F.lit(1)).alias("total_count"),
                               *[F.count_if(F.coalesce(r.column(), F.lit(False))).alias(r.name)
                                 for r in ORDER_CHECK_RULES])
-    pub.write(quality.clean_rows(counted).select(*CONTRACT_COLUMNS), ZONE_CLEAN)
+    valid = written_once(quality.tag_reasons(counted).where(F.size("reasons") == 0).drop("reasons"), "valid-orders")
+    pub.write(quality.clean_rows(valid).select(*CONTRACT_COLUMNS), ZONE_CLEAN)
     m = obs.get
     names = ["total_count"] + [r.name for r in ORDER_CHECK_RULES]
     return spark.createDataFrame([tuple(int(m[n]) for n in names)],
@@ -304,7 +306,7 @@ def orders_products_inner_join(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_products_full_join(spark: SparkSession, root: str) -> DataFrame:
     """Full outer join of clean orders and products (unmatched on either side kept)."""
-    clean, products = _clean_contract(spark, root), inputs.products(spark, root)
+    clean, products = _clean_once(spark, root), inputs.products(spark, root)
     # A full join would put a hot product's orders in one task.
     ordered = joins.enrich(clean, products, how="left", keep_dim_key="product_key")
     used = clean.select(F.col("product_id").cast(products.schema["product_id"].dataType)).distinct()
@@ -433,8 +435,13 @@ def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # --- layout and skew --------------------------------------------------------
 
 def partition_histogram_by_product(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
-    """Rows per partition after hash-partitioning clean orders into n by product_id."""
-    parted = layout.repartition_by(_clean_contract(spark, root), n, ["product_id"])
+    """Rows per partition after hash-partitioning clean orders into n by product_id.
+
+    The partition counts before and after are logged.
+    """
+    clean = _clean_once(spark, root)
+    parted = layout.repartition_by(clean, n, ["product_id"])
+    log.info("clean orders: %d partitions before, %d after", layout.partition_count(clean), layout.partition_count(parted))
     return layout.partition_histogram(parted).select(F.col("partition_id").cast("int"),
                                                      F.col("rows").cast("bigint"))
 

@@ -3,12 +3,11 @@
 Input is one row per collected log line: ``(log_file, line_no, line)``.
 Each line is parsed once with ``from_json`` against an explicit schema that
 covers every field the diagnostics read (no schema inference).  Lines that
-are not a JSON object are flagged through a corrupt-record column instead
-of failing the job.  Nested plan trees are kept as their raw JSON text.
+are not a JSON object are flagged instead of failing the job.  Nested plan trees are kept as their raw JSON text.
 
 Lines collected twice are dropped after parsing by an aggregate on (log_file,
-line_no), which combines copies map-side and shuffles parsed fields, not lines.  Every event gets the ``app_id`` of its
-run's ApplicationStart.
+line_no), which combines copies map-side and shuffles parsed fields, not lines.
+Every event gets the ``app_id`` of its log's ApplicationStart.
 """
 
 from __future__ import annotations
@@ -35,8 +34,6 @@ SQL_ADAPTIVE = SQL_PREFIX + "SparkListenerSQLAdaptiveExecutionUpdate"
 EVENTS = (APP_START, APP_END, ENV_UPDATE, JOB_START, JOB_END, TASK_END, STAGE_COMPLETED, BLOCK_UPDATED,
           SQL_START, SQL_ADAPTIVE)
 
-CORRUPT = "_corrupt_line"
-
 _L, _I, _S, _B = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
 _SMAP = T.MapType(_S, _S)
 
@@ -68,22 +65,26 @@ EVENT_SCHEMA = _st(
                                ("Memory Size", _L), ("Disk Size", _L))),
     ("executionId", _L), ("description", _S), ("sparkPlanInfo", _S),
     ("modifiedConfigs", _SMAP), ("time", _L),
-    (CORRUPT, _S),
 )
+# The fields of task-end events, for readers that need no others.
+TASK_FIELDS = ("Stage ID", "Stage Attempt ID", "Task Info", "Task Metrics")
 
 
-# In brackets, text after the object is an error; a field of another type than expected isn't.
-_ONE_OBJECT = ("size(try_variant_get(try_parse_json('[' || line || ']'), '$', 'array<variant>')) = 1 AND "
-               "schema_of_variant(variant_get(try_parse_json('[' || line || ']'), '$[0]', 'variant')) LIKE 'OBJECT<%'")
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Parse lines as they are scanned: adds ``e`` (the event struct), ``event`` (text
-    Event name or NULL) and ``valid`` (the line is a JSON object)."""
-    e = F.from_json("line", EVENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    Event name or NULL) and ``valid`` (the line is a JSON object).
+
+    ``fields`` names the JSON fields to read besides ``Event`` (default: all).
+    """
+    schema = T.StructType([f for f in EVENT_SCHEMA if fields is None or f.name == "Event" or f.name in fields])
+    # In brackets, text after the object is an error or a second object.
+    found = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(schema))
+    # The explode keeps the optimizer from copying the parser into each expression that reads its result.
+    parsed = lines.withColumn("__found", F.explode(F.array(found)))
     is_text = F.expr("schema_of_variant(e.Event)") == F.lit("STRING")
-    return (lines.withColumn("e", e)
-            .withColumn("valid", F.col("e").isNotNull() & F.coalesce(F.expr(_ONE_OBJECT), F.lit(False)))
+    return (parsed.withColumn("e", F.get("__found", F.lit(0)))
+            .withColumn("valid", F.coalesce((F.size("__found") == 1) & F.col("e").isNotNull(), F.lit(False)))
+            .drop("__found")
             .withColumn("event", F.when(F.col("valid") & is_text,
                                         F.expr("variant_get(e.Event, '$', 'string')"))))
 
@@ -105,26 +106,32 @@ def run_of(log_file: str = "log_file") -> Column:
     return F.coalesce(F.nullif(folder, F.lit("")), F.col(log_file))
 
 
-def with_app_id(usable: DataFrame) -> DataFrame:
-    """Events of runs that have an ApplicationStart, tagged with its App ID."""
-    usable = usable.withColumn("__run", run_of())
-    apps = (usable.filter(F.col("event") == APP_START)
-            .groupBy("__run").agg(F.min(F.col("e.`App ID`")).alias("app_id"))
-            .filter(F.col("app_id").isNotNull()))
-    return usable.join(apps, "__run", "inner").drop("__run")
+def app_ids(lines: DataFrame, rolled: bool = False) -> DataFrame:
+    """(run, app_id) of every log that has an ApplicationStart.
+
+    A log is a file, or with ``rolled`` also a folder of rolled files, of which
+    only the first has the start.
+    """
+    starts = parse_lines(lines.where(F.col("line").contains(APP_START)), ["App ID"]).where(F.col("event") == APP_START)
+    return (starts.groupBy((run_of() if rolled else F.col("log_file")).alias("run"))
+            .agg(F.min(F.col("e.`App ID`")).alias("app_id")).where("app_id is not null"))
 
 
-def events(lines: DataFrame, kinds: Sequence[str] = EVENTS) -> DataFrame:
-    """Parsed, deduplicated, app-tagged events: log_file, line_no, app_id, event, e.
+def events(lines: DataFrame, kinds: Sequence[str] = EVENTS, fields: Sequence[str] | None = None,
+           rolled: bool = False) -> DataFrame:
+    """Parsed, deduplicated events with their App ID: log_file, line_no, app_id, event, e.
 
-    Only events of ``kinds`` are kept, and only their parsed fields are shuffled.
+    Logs without an ApplicationStart are left out.
+    Only events of ``kinds`` are kept, and only their parsed ``fields`` are shuffled.
+    ``rolled``: files of one folder ``eventlog_v2_...`` are one log.
     """
-    fields = [F.col(f"e.`{f.name}`") for f in EVENT_SCHEMA if f.name not in ("Event", CORRUPT)]
-    usable = (parse_lines(lines).filter(F.col("event").isin(*kinds, APP_START))
-              .select("log_file", "line_no", F.struct("event", F.struct(*fields).alias("e")).alias("parsed")))
+    names = [f.name for f in EVENT_SCHEMA if f.name != "Event" and (fields is None or f.name in fields)]
+    usable = (parse_lines(lines, names).filter(F.col("event").isin(*kinds))
+              .select("log_file", "line_no", F.struct("event", F.struct(*[F.col(f"e.`{n}`") for n in names]).alias("e"))
+                      .alias("parsed")))
     once = usable.groupBy("log_file", "line_no").agg(F.first("parsed").alias("parsed"))
-    return with_app_id(once.select("log_file", "line_no", "parsed.*")).select(
-        "log_file", "line_no", "app_id", "event", "e")
+    return (once.withColumn("run", run_of() if rolled else F.col("log_file")).join(app_ids(lines, rolled), "run")
+            .select("log_file", "line_no", "app_id", "parsed.*"))
 
 
 def ms_to_ts(c: Column) -> Column:

@@ -42,9 +42,8 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
     gives that many evenly sized files whatever the key skew.
     """
     obs = Observation()
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if files:
-        out = out.repartition(files)
+    # Counted by the tasks that write: these count once even if Spark runs one of them again.
+    out = (df.repartition(files) if files else df).observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from curata.sources import event_log as L
 
 
-def parsed_stream(lines: DataFrame) -> DataFrame:
+def parsed_stream(lines: DataFrame, rolled: bool = False) -> DataFrame:
     """One narrow row per line: its run, validity, App ID if it starts an application, and task figures."""
-    parsed = L.parse_lines(lines.dropDuplicates(["log_file", "line_no"]))
-    return parsed.select(L.run_of().alias("run"), "valid", (F.col("event") == L.TASK_END).alias("is_task"),
+    parsed = L.parse_lines(lines.dropDuplicates(["log_file", "line_no"]), [*L.TASK_FIELDS, "App ID"])
+    return parsed.select((L.run_of() if rolled else F.col("log_file")).alias("run"), "valid", (F.col("event") == L.TASK_END).alias("is_task"),
                          F.when(F.col("event") == L.APP_START, F.col("e.`App ID`")).alias("app_id"),
                          F.struct(*L.task_fields()).alias("task"))
 
@@ -52,12 +52,15 @@ def publish_batch(batch: DataFrame, epoch: int, out_root: str) -> None:
 
 
 def start_task_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the task-row stream from a folder of line files into tables below ``out_root``."""
+                      max_files_per_trigger: int | None = None, available_now: bool = True, rolled: bool = False):
+    """Start the task-row stream from a folder of line files into tables below ``out_root``.
+
+    ``rolled``: files of one folder ``eventlog_v2_...`` are one log.
+    """
     reader = spark.readStream.schema(spark.read.parquet(source_dir).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    w = (parsed_stream(reader.parquet(source_dir)).writeStream.option("checkpointLocation", checkpoint)
+    w = (parsed_stream(reader.parquet(source_dir), rolled).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, epoch: publish_batch(batch, epoch, out_root)))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 

@@ -54,7 +54,7 @@ def test_line_numbers_are_exact_across_splits(spark, log_dir):
 
 
 def test_diagnostics_on_a_real_log(spark, log_dir):
-    ev = L.events(L.read_log_files(spark, log_dir))
+    ev = L.events(L.read_log_files(spark, log_dir), rolled=True)
     app = D.application_summary(ev).first()
     assert app.app_name == "logged-run" and app.finished and app.tasks > 0
     census = D.plan_census(ev).collect()
@@ -91,7 +91,7 @@ def test_compressed_rolling_log(spark, default_log_dir):
         want = text.splitlines()
         name = os.path.relpath(path, default_log_dir)
         assert [got[(name, i + 1)] for i in range(len(want))] == want
-    app = D.application_summary(L.events(lines)).first()
+    app = D.application_summary(L.events(lines, rolled=True)).first()
     assert app.app_name == "logged-run" and app.finished and app.tasks > 0
 
 
@@ -101,8 +101,15 @@ def test_rolled_log_keeps_later_files(spark):
     task = '{"Event":"SparkListenerTaskEnd","Stage ID":3,"Task Info":{"Task ID":7}}'
     lines = spark.createDataFrame([("eventlog_v2_a1/events_1_a1", 1, start), ("eventlog_v2_a1/events_2_a1", 1, task)],
                                   "log_file string, line_no bigint, line string")
-    row = L.task_rows(L.events(lines)).first()
+    row = L.task_rows(L.events(lines, rolled=True)).first()
     assert (row.app_id, row.stage_id, row.task_id) == ("a1", 3, 7)
+    assert L.task_rows(L.events(lines)).count() == 0  # taken file by file, the second has no start
+
+
+def test_lines_are_parsed_once_per_scan(spark):
+    lines = spark.createDataFrame([], "log_file string, line_no bigint, line string")
+    plan = L.task_rows(L.events(lines, [L.TASK_END], L.TASK_FIELDS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2  # once for the tasks, once for the lines that name an application
 
 
 def test_only_whole_objects_are_valid_lines(spark):
