@@ -37,12 +37,13 @@ def give_back_memory() -> None:
         _TRIM(0)
 
 
-def slices(column: pa.Array, max_bytes: int = 1 << 20):
+def slices(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int | None = None):
     """(first row, row count) of consecutive runs of rows holding about ``max_bytes`` of text."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64))
     at, done = 0, 0
     while at < len(column):
         end = max(at + 1, int(np.searchsorted(sizes, done + max_bytes, "right")))
+        end = min(end, at + (max_rows or end))
         yield at, end - at
         at, done = end, int(sizes[end - 1])
     give_back_memory()
@@ -68,12 +69,10 @@ class WordEncoder:
         if 0 < len(own) < len(parts):
             alone = set(own)
             parts = own + [p for p in parts if p not in alone]
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(own, add_special_tokens=False)]
         sizes, flats = [len(x) for x in found], found
         if len(own) < len(parts):
             # One special token separates parts that are encoded together.
-            self.tokenizer.encode_special_tokens = False
             mark, mark_id = next(iter(self.special.items()))
             groups = [mark.join(parts[at:at + 50]) + mark for at in range(len(own), len(parts), 50)]
             # The library's results are large; few exist at a time.

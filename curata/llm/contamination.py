@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names in the middle of a sentence and units
 after a number turn into typed placeholders.  Windows of a template are
-hash-joined between documents and benchmark items.  Any values may fill the
-placeholders: where a question names a value twice, a copy may have changed it
-in one place only, and is still a copy.
+hash-joined between documents and benchmark items.  Other values may fill the
+placeholders, but an item's value must become the same one throughout.  Where it
+doesn't, its most frequent replacement counts, and windows with another one are
+left out: a copy that changed a repeated value in one place is still a copy.
 """
 
 from __future__ import annotations
@@ -118,6 +119,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, per
                       item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold at least ``percent`` of a benchmark item's template windows.
 
+    Windows whose values don't fit the rest of the copy are not counted on either
+    side, but at least half of the item's windows must match and fit.
     Returns (key, item_key, matched_windows, item_windows, same_values): the
     last says whether the values are the item's own or were replaced.  Null or
     empty texts and items match nothing.
@@ -130,9 +133,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, per
 
     sizes = items.groupBy("id").agg(F.count_distinct("window").alias("item_windows")).withColumnRenamed("id", "item")
     items = items.select("window", F.col("id").alias("item"), F.col("slots").alias("item_slots"))
-    return (_windows(docs, key, text, words, known).join(items, "window")
-            .groupBy("id", "item").agg(F.count_distinct("window").alias("matched_windows"),
-                                       F.bool_and(F.col("slots") == F.col("item_slots")).alias("same_values"))
-            .join(sizes, "item").where(100 * F.col("matched_windows") >= percent * F.col("item_windows"))
+    hits = stored(_windows(docs, key, text, words, known).join(items, "window"), "template-matches")
+
+    # What each value of an item became in each document, most often.
+    values = (hits.select("id", "item", F.inline(F.arrays_zip("item_slots", "slots"))).where("item_slots != 0")
+              .groupBy("id", "item", "item_slots", "slots").count()
+              .groupBy("id", "item", "item_slots").agg(F.max(F.struct("count", "slots")).alias("usual"))
+              .groupBy("id", "item").agg(F.map_from_entries(F.collect_list(F.struct("item_slots", "usual.slots"))).alias("usual")))
+    keeps = F.forall(F.arrays_zip("item_slots", "slots"),
+                     lambda x: (x["item_slots"] == 0) | (F.col("usual")[x["item_slots"]] == x["slots"]))
+    found = (hits.join(values, ["id", "item"], "left")
+             .groupBy("id", "item", "window").agg(F.bool_or(keeps).alias("keeps"),
+                                                  F.bool_or(F.col("slots") == F.col("item_slots")).alias("same"))
+             .groupBy("id", "item").agg(F.count_if("keeps").alias("matched_windows"), F.count_if(~F.col("keeps")).alias("odd"),
+                                        F.bool_and("same").alias("same_values")))
+    return (found.join(sizes, "item")
+            .where((100 * F.col("matched_windows") >= percent * (F.col("item_windows") - F.col("odd")))
+                   & (2 * F.col("matched_windows") >= F.col("item_windows")))
             .select(F.col("id").alias(key), F.col("item").alias(item_key), "matched_windows", "item_windows",
                     "same_values"))

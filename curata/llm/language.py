@@ -22,6 +22,8 @@ from curata.llm.hashing import text_bytes
 
 SIZE = 1 << 13
 UNKNOWN = "und"
+#: Texts that are vectors at the same time: each takes SIZE numbers, however short it is.
+ROWS = 512
 _LETTERS = np.full(256, 32, np.uint8)  # anything but letters is a gap
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
@@ -101,7 +103,7 @@ def train_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     def sparse(batches):
         for batch in batches:
-            for at, n in slices(batch.column(1), 1 << 20):
+            for at, n in slices(batch.column(1), 1 << 20, ROWS):
                 rows = ngram_counts(batch.column(1).slice(at, n))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, n),
@@ -138,7 +140,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf(kind)
     def nearest(texts: pa.Array) -> pa.Array:
         found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))]
-        found += [model.nearest(texts.slice(at, n).fill_null("")) for at, n in slices(texts, 1 << 20)]
+        found += [model.nearest(texts.slice(at, n).fill_null("")) for at, n in slices(texts, 1 << 20, ROWS)]
         best, score, near = (np.concatenate(x) for x in zip(*found))
         known = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
         names = np.array([*model.languages, UNKNOWN], object)

@@ -30,7 +30,8 @@ from curata.llm.chunks import slices
 from curata.llm.hashing import mix, prefix_hashes, substring_hashes, text_bytes
 from curata.llm.storage import stored
 
-ANCHOR = 32
+#: Anchors have at least this many bytes, and a quarter of a window's: shorter ones repeat by chance.
+SHORTEST_ANCHOR = 32
 _RUNS = "array<struct<name:long,first:int,last:int,anchor:int>>"
 _INDEX_BITS = np.uint64(24)
 
@@ -48,15 +49,15 @@ def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(data: np.ndarray, length: int):
     """(anchor hash, first window, last window, anchor position) of each run of windows in one text."""
-    found, piece = [], 1 << 21
+    found, piece, size = [], 1 << 21, min(length, max(SHORTEST_ANCHOR, length // 4))
     for at in range(0, len(data) - length + 1, piece):
         part = data[at:at + piece + length - 1]
         prefix = prefix_hashes(part)
-        starts = np.arange(len(part) - ANCHOR + 1)
-        names = substring_hashes(prefix, starts, starts + ANCHOR)
+        starts = np.arange(len(part) - size + 1)
+        names = substring_hashes(prefix, starts, starts + size)
         # The leftmost of equal hashes wins: its index fills the low bits.
         keys = (names >> _INDEX_BITS << _INDEX_BITS) | starts.astype(np.uint64)
-        anchor = (_sliding_least(keys, length - ANCHOR + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
+        anchor = (_sliding_least(keys, length - size + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
         found.append((names[anchor[first]].view(np.int64), first + at, last + at, anchor[first] + at))

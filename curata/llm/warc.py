@@ -42,8 +42,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one
     with the largest key is a response and the others are revisits of it,
     without a body of their own.  A null page has an empty payload; a null
-    address has no target header.  ``key`` holds distinct integers.  Index:
-    key, url, archive, offset, length, digest.
+    address has no target header.  ``key`` holds distinct integers.  The index
+    (key, url, archive, offset, length, digest) is written beside the archives,
+    for ``read_index``.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     listed = stored(pages.select(F.col(key).alias("key"), F.col(url).alias("url"), base32_sha1(payload).alias("digest"),
@@ -82,13 +83,21 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     in_order = Window.partitionBy("archive").orderBy("key", "part")
     (lines.union(bodies).withColumn("left_out", F.lag("again", 1, False).over(in_order)).where("not left_out")
      .sortWithinPartitions("archive", "key", "part").select("archive", "line")
-     .write.partitionBy("archive").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path))
+     .write.partitionBy("archive").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(f"{path}/archives"))
 
-    files = pages.sparkSession.read.format("binaryFile").load(path).select("archive", "path")
+    spark = pages.sparkSession
+    files = (spark.createDataFrame([], "archive int, path string") if heads.isEmpty() else
+             spark.read.format("binaryFile").load(f"{path}/archives").select("archive", "path"))
     before = Window.partitionBy("archive").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    return (heads.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .join(files, "archive").select(F.col("key").alias(key), "url", F.col("path").alias("archive"), "offset",
-                                           "length", "digest"))
+    (heads.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+     .join(files, "archive").select(F.col("key").alias(key), "url", F.col("path").alias("archive"), "offset",
+                                    "length", "digest").write.parquet(f"{path}/index"))
+    return read_index(spark, path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Where each record of the archives below ``path`` lies."""
+    return spark.read.parquet(f"{path}/index")
 
 
 def _parse(record: bytes) -> tuple:

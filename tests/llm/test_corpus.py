@@ -29,7 +29,7 @@ def texts():
     near = base.split()
     near[60] = "changed"
     return {1: None, 2: "", 3: "one", 4: base, 5: base, 6: " ".join(near), 7: long, 8: prose(50) + base[:450] + prose(50),
-            9: "a  b \n\n c\t", 10: "é" * 300, 11: prose(80), 12: "Ünï cödé. Zwei!"}
+            9: "a  b \n\n c\t <|endoftext|> d<|endoftext|><|endoftext|>\n\n e  <|endoftext|>f", 10: "é" * 300, 11: prose(80), 12: "Ünï cödé. Zwei!"}
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,6 @@ def encoded(name, text, end):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer(name))
-    t.encode_special_tokens = True
     return np.array(t.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
@@ -169,6 +168,16 @@ def test_copies_may_change_a_repeated_value_in_one_place(spark):
     assert got == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_values_must_be_replaced_consistently(spark):
+    # Made-up question; the second text has its form, but its values don't play the same parts.
+    item = "Anna has 5 apples and Omar has 5 apples, so together Anna gives Omar 5 apples and Anna keeps the rest."
+    rows = [(1, item.replace("Anna", "Mia").replace("5", "8")),
+            (2, "Berlin has 7 apples and Paris has 9 apples, so together Rome gives Oslo 2 apples and Bonn keeps the rest.")]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = contamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert [r.doc_id for r in got] == [1]
+
+
 def test_languages_are_told_apart(spark):
     endings = {"aa": ["ung", "keit", "sch"], "bb": ["tion", "eau", "oir"]}
     make = lambda k: " ".join(DRAW.choice(WORDS)[:3] + DRAW.choice(endings[k]) for _ in range(60))
@@ -218,8 +227,10 @@ def test_archives_read_back(spark, tmp_path):
             len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
         assert (got[key].record_type, got[key].refers_to) == (("revisit", 3) if key == 1 else ("response", None))
         assert got[key].payload == (None if key == 1 else data)
-    one = warc.read_records(index.where("page_id = 5")).collect()
+    one = warc.read_records(warc.read_index(spark, str(tmp_path / "a")).where("page_id = 5")).collect()
     assert [r.payload for r in one] == [pages[5].encode()]
+    nothing = warc.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert nothing.count() == warc.read_records(nothing).count() == 0
 
 
 def test_main_text_leaves_the_rest_of_the_page(spark):
