@@ -7,17 +7,22 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_KEPT = 1 << 21
 _POWERS: dict[str, np.ndarray] = {}
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse."""
-    if len(_POWERS.get("up", ())) < max(n, 1):
-        size = max(n, 1 << 20)
-        for name, x in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, x, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
+    """The first ``n`` powers of the base and of its inverse; those for short arrays are kept."""
+    def first(size, x):
+        steps = np.full(size, x, np.uint64)
+        steps[:1] = 1
+        return np.cumprod(steps, dtype=np.uint64)
+
+    inverse = pow(_BASE, -1, 1 << 64)
+    if n > _KEPT:
+        return first(n, _BASE), first(n, inverse)
+    if not _POWERS:
+        _POWERS.update(up=first(_KEPT, _BASE), down=first(_KEPT, inverse))
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 

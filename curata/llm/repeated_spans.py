@@ -22,11 +22,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from curata.llm.chunks import slices
+from curata.llm.chunks import give_back_memory, slices
 from curata.llm.hashing import mix, prefix_hashes, substring_hashes, text_bytes
 from curata.llm.storage import stored
 
@@ -233,7 +234,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
 
     def excerpts(batches):
         for batch in batches:
-            for at, n in slices(batch.column(1), 2 << 20):
+            for at, n in slices(batch.column(1)):
                 data, bounds = text_bytes(batch.column(1).slice(at, n))
                 lists = batch.column(2).slice(at, n)
                 own = lists.flatten()
@@ -251,7 +252,20 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
             .mapInArrow(excerpts, "name long, size long, id long, first long, anchor long, cut binary"))
     cuts = stored(cuts, "excerpts", compression="zstd")
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
+    def compare(table: pa.Table):
+        """Compare the texts of each name, about a megabyte at a time."""
+        name = np.asarray(table["name"])
+        done = np.cumsum(np.asarray(pc.binary_length(table["cut"]), dtype=np.int64))
+        at = 0
+        while at < len(name):
+            full = min(int(np.searchsorted(done, (done[at - 1] if at else 0) + (1 << 20), "right")), len(name) - 1)
+            end = int(np.searchsorted(name, name[full]))  # names stay together
+            end = end if end > at else int(np.searchsorted(name, name[full], "right"))
+            yield compared(table.slice(at, end - at))
+            at = end
+        give_back_memory()
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
         data, bounds = text_bytes(table["cut"].combine_chunks())
         name, ids, first, anchor = (np.asarray(table[c]) for c in ("name", "id", "first", "anchor"))
         text, at = repeated_windows(data, bounds[:-1], bounds[:-1] + anchor, bounds[1:], name, length)
@@ -264,15 +278,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
                 continue
             name = np.asarray(batch.column(0))
             if waiting and waiting[-1].column(0)[-1].as_py() != name[0]:
-                yield compare(pa.Table.from_batches(waiting))
+                yield from compare(pa.Table.from_batches(waiting))
                 waiting = []
             last = int(np.searchsorted(name, name[-1]))
             if last:
-                yield compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                yield from compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
                 waiting = []
             waiting.append(batch.slice(last))
         if waiting:
-            yield compare(pa.Table.from_batches(waiting))
+            yield from compare(pa.Table.from_batches(waiting))
 
     gathered = (cuts.where(F.col("size") <= group_limit).drop("size").repartition("name").sortWithinPartitions("name")
                 .mapInArrow(meet, "id long, first long, last long"))

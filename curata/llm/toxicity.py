@@ -146,7 +146,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
                      pa.array([b" ".join(words[np.unique(x)]) for x in np.split(places, starts[1:])], pa.binary())],
                     ["key", "label", "words"])
 
-    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
+    # At most per_class rows of each label are broadcast, so documents stay where they are.
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key")
             .select("key", F.col("label").cast("int"), "text")
             .mapInArrow(words_of, f"key {docs.schema[key].dataType.simpleString()}, label int, words binary").collect())
     rows = list({r["words"]: (r["label"], set(bytes(r["words"]).split())) for r in sorted(rows, key=lambda r: r["key"])}.values())
