@@ -220,7 +220,7 @@ def train_main_text_model(pages: DataFrame, html: str = "html", sample: int = 20
     full, place = pages.where(F.length(html) > 0), F.xxhash64(*pages.columns)
     # Thin out by hash first, so that each task sends few pages, however many tasks there are.
     share = min(1.0, 5 * sample / max(full.count(), 1))
-    rows = (full.where(place <= int((share - 0.5) * (2 ** 64 - 2))).orderBy(place).select(html).limit(sample).collect())
+    rows = (full.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).orderBy(place).select(html).limit(sample).collect())
     sentences = sorted({s for r in rows for _, text in Page(r[0]).blocks() for s in re.findall(r"[^.!?]+[.!?]+", text)})
     sentences = [s.strip() for s in sentences if s.strip()] or ["A line of text.", "Another one, a little longer than that."]
     sentences = [s.replace("<", "").replace("&", "") for s in sentences]
