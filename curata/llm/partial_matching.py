@@ -240,7 +240,7 @@ class Trie:
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                block_bytes: int = 32 << 20) -> DataFrame:
+                block_bytes: int = 24 << 20) -> DataFrame:
     """The log10 probability of every whole text under a model of the texts for which ``learn`` holds.
 
     A text is its words (separated by ASCII white space, A-Z in lower case) and
@@ -284,6 +284,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         exact = np.asarray(known["value"])[order]
         rows = [np.searchsorted(keys, np.frombuffer(x, np.uint64)) for x in asked["keys"].to_pylist()]
         word = [keys[x] >= _WORD for x in rows]
+        give_back_memory()
         return pa.table(
             [asked["block"], asked["bucket"], pa.array([found[x[~w]].tobytes() for x, w in zip(rows, word)], pa.binary()),
              pa.array([exact[x[w]].astype(np.int64).tobytes() for x, w in zip(rows, word)], pa.binary())],

@@ -29,7 +29,8 @@ def texts():
     near = base.split()
     near[60] = "changed"
     return {1: None, 2: "", 3: "one", 4: base, 5: base, 6: " ".join(near), 7: long, 8: prose(50) + base[:450] + prose(50),
-            9: "a  b \n\n c\t <|endoftext|> d<|endoftext|><|endoftext|>\n\n e  <|endoftext|>f", 10: "é" * 300, 11: prose(80), 12: "Ünï cödé. Zwei!"}
+            9: "a  b \n\n c\t", 10: "é" * 300, 11: prose(80), 12: "Ünï cödé. Zwei!",
+            13: "x <|endoftext|> d<|endoftext|><|endoftext|>  e  <|endoftext|>f"}
 
 
 @pytest.fixture(scope="module")
