@@ -225,6 +225,24 @@ FROM ({ENRICHED}) e GROUP BY country, category"""
 REVENUE_BY_COUNTRY_CATEGORY = REVENUE
 CURATE_ORDERS_RUN = REVENUE
 
+# "place" ranks the copies of an order; equal copies share a place.
+LOAD_ORDERS_BY_BATCH = f"""
+WITH copies AS (SELECT order_id, batch_id, rank() OVER (PARTITION BY order_id ORDER BY ingested_at NULLS FIRST,
+    customer_id NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST, country NULLS FIRST) AS place
+  FROM ({LANDING_ALIGNED}) a WHERE {VALID}),
+firsts AS (SELECT order_id, batch_id, min(place) AS place FROM copies GROUP BY ALL),
+met AS (SELECT batch_id, place, min(place) OVER (PARTITION BY order_id ORDER BY batch_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS published FROM firsts),
+changes AS (SELECT batch_id, count(*) FILTER (WHERE published IS NULL) AS new_orders,
+    count(*) FILTER (WHERE place < published) AS replaced_orders FROM met GROUP BY batch_id),
+landed AS (SELECT batch_id, count(*) AS landed_rows FROM order_landing WHERE batch_id IS NOT NULL GROUP BY batch_id),
+loads AS (SELECT batch_id, landed_rows, coalesce(new_orders, 0) AS new_orders,
+    coalesce(replaced_orders, 0) AS replaced_orders FROM landed LEFT JOIN changes USING (batch_id))
+SELECT batch_id, landed_rows, new_orders, replaced_orders,
+  CAST(sum(new_orders) OVER so_far AS BIGINT) AS clean_rows,
+  CAST(sum(landed_rows - new_orders) OVER so_far AS BIGINT) AS quarantine_rows
+FROM loads WINDOW so_far AS (ORDER BY batch_id)"""
+
 REVENUE_TOP_GROUPS = f"""
 SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, country, category NULLS LAST) AS INTEGER) AS rank,
   country, category, order_count, total_amount
@@ -662,6 +680,7 @@ BY_JOB = {
     "revenue_by_batch": REVENUE_BY_BATCH,
     "late_revenue_by_batch": LATE_REVENUE_BY_BATCH,
     "curate_orders_run": CURATE_ORDERS_RUN,
+    "load_orders_by_batch": LOAD_ORDERS_BY_BATCH,
     "curate_orders_fail_fast": CURATE_ORDERS_FAIL_FAST,
     "curate_feed_v2_run": CURATE_FEED_V2_RUN,
     "archive_raw_batches": ARCHIVE_RAW_BATCHES,
