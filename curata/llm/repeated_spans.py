@@ -33,6 +33,8 @@ from curata.llm.storage import stored
 
 #: Anchors have at least this many bytes, and a quarter of a window's: shorter ones repeat by chance.
 SHORTEST_ANCHOR = 32
+#: Bytes of a text that are hashed at a time.
+PIECE = 1 << 18
 _RUNS = "array<struct<name:long,first:int,last:int,anchor:int>>"
 _INDEX_BITS = np.uint64(24)
 
@@ -50,9 +52,9 @@ def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(data: np.ndarray, length: int):
     """(anchor hash, first window, last window, anchor position) of each run of windows in one text."""
-    found, piece, size = [], 1 << 21, min(length, max(SHORTEST_ANCHOR, length // 4))
-    for at in range(0, len(data) - length + 1, piece):
-        part = data[at:at + piece + length - 1]
+    found, size = [], min(length, max(SHORTEST_ANCHOR, length // 4))
+    for at in range(0, len(data) - length + 1, PIECE):
+        part = data[at:at + PIECE + length - 1]
         prefix = prefix_hashes(part)
         starts = np.arange(len(part) - size + 1)
         names = substring_hashes(prefix, starts, starts + size)

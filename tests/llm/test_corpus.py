@@ -136,6 +136,18 @@ def test_repeated_spans_match_brute_force(docs, texts, limit):
         assert got == covered, row.id
 
 
+def test_long_texts_are_hashed_in_pieces(monkeypatch, texts):
+    data = np.frombuffer(texts[7].encode(), np.uint8)
+
+    def anchors():
+        name, first, last, anchor = repeated_spans.anchored_runs(data, 100)
+        return [(n, a) for n, f, l, a in zip(name, first, last, anchor) for _ in range(f, l + 1)]
+
+    whole = anchors()
+    monkeypatch.setattr(repeated_spans, "PIECE", 700)
+    assert len(whole) == len(data) - 99 and anchors() == whole
+
+
 def test_cut_text_stays_readable(docs, texts, empty):
     got = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(docs, 101).collect()}
     assert 4 not in got and got[1] is None and got[2] == "" and got[7] == texts[7]
