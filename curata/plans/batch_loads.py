@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from curata.functions.rules import DUPLICATE_REASON
 from curata.operators import joins, quality
 from curata.operators.metrics import revenue_by
+from curata.operators.schema import ORDER_CONTRACT
 from curata.plans import inputs
 from curata.plans.inputs import CARRY, CONTRACT_COLUMNS
 from curata.session import output_root
@@ -33,6 +34,13 @@ LOAD_LOG = "_loads"
 _COUNTS = ["landed_rows", "new_orders", "replaced_orders", "clean_rows", "quarantine_rows"]
 _LOG_SCHEMA = (f"number int, batch_id int, {', '.join(f'{c} bigint' for c in _COUNTS)}, "
                "clean_parts map<int,struct<run:string,rows:bigint>>, quarantine_parts array<string>")
+_ORDER_COLUMNS = (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_CONTRACT.fields)
+                  + ", ingested_at timestamp, batch_id int")
+_ZONE_SCHEMAS = {
+    ZONE_CLEAN: _ORDER_COLUMNS,
+    ZONE_QUARANTINE: f"{_ORDER_COLUMNS}, reasons array<string>",
+    ZONE_AGGREGATES: "country string, category string, order_count bigint, total_amount double",
+}
 
 
 @dataclass
@@ -67,7 +75,8 @@ class LoadedZones:
     def _parts(self, zone: str, batches=None) -> DataFrame | None:
         paths = [f"{zone_path(self.root, zone)}/{run}/part={b}" for b, (run, _) in self.clean_parts.items()
                  if batches is None or b in batches]
-        return self.spark.read.parquet(*paths) if paths else None
+        # A given schema spares a look into the files.
+        return self.spark.read.schema(_ZONE_SCHEMAS[zone]).parquet(*paths) if paths else None
 
     def clean(self, batches=None) -> DataFrame | None:
         """The clean orders (of some batches), or None where there are none."""
@@ -76,7 +85,7 @@ class LoadedZones:
     def quarantine(self) -> DataFrame | None:
         """All other rows loaded so far, with their reasons."""
         paths = [f"{zone_path(self.root, ZONE_QUARANTINE)}/{run}" for run in self.quarantine_parts]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(_ZONE_SCHEMAS[ZONE_QUARANTINE]).parquet(*paths) if paths else None
 
     def revenue(self) -> DataFrame | None:
         """Orders and revenue per country and category, added up from those of the parts."""
@@ -101,7 +110,9 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: D
         return zones
     run, columns = new_run_id(), [*CONTRACT_COLUMNS, *CARRY]
     rank = lambda row: F.struct(*[F.col(f"{row}.{c}") for c in quality.FIRST_ARRIVAL_ORDER])
-    split = quality.split_clean_quarantine(batch.select(*columns)).persist()
+    types = {f.name: f.dataType for f in ORDER_CONTRACT.fields}  # the zones are read by them
+    batch = batch.select(*[F.col(c).cast(types[c]) if c in types else c for c in columns])
+    split = quality.split_clean_quarantine(batch).persist()
     try:
         first = split.clean.select("order_id", F.struct(*columns).alias("own"))
         published = zones.clean()
@@ -133,7 +144,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: D
     write_table(clean.withColumn("part", F.col("batch_id")), clean_path, partition_by=["part"])
     parts = {b: p for b, p in zones.clean_parts.items() if b not in touched}
     if new or touched:
-        written = spark.read.parquet(clean_path)
+        written = spark.read.schema(f"{_ORDER_COLUMNS}, part int").parquet(clean_path)
         parts |= {r["part"]: (run, r["count"]) for r in written.groupBy("part").count().collect()}
         enriched = joins.enrich(written, products, how="left", strategy="auto")
         write_table(revenue_by(enriched, ["part", "country", "category"]).coalesce(1),

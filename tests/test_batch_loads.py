@@ -1,9 +1,7 @@
 """Loading orders batch by batch ends where curating them all at once does."""
 
 import datetime
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from curata.operators.quality import split_clean_quarantine
@@ -13,9 +11,8 @@ from curata.plans.reference_sql import CLEAN_ORDERS, CURATE_ORDERS_RUN, LOAD_ORD
 from tests.conftest import duck, rows_of
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_loads_end_where_one_run_over_everything_does(spark, data_dir, tmp_path, scale):
-    folder, out = os.path.join(data_dir, scale), str(tmp_path / "zones")
+def test_loads_end_where_one_run_over_everything_does(spark, sf0001, tmp_path):
+    folder, out = sf0001, str(tmp_path / "zones")
     got = load_orders_by_batch(spark, folder, out).collect()
     assert rows_of(got) == rows_of(duck(folder).execute(LOAD_ORDERS_BY_BATCH).fetchall())
     zones = LoadedZones.read(spark, out)
