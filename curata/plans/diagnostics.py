@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import diagnostics as D
 from curata.plans.inputs import EVENT_LOG
+from curata.session import small_scan_tasks
 from curata.sources import event_log as L
 from curata.sources.tables import read_table, written_once
 
@@ -20,13 +21,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EVENT_LOG)
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    return L.events(_lines(spark, root))
+def _events(spark: SparkSession, root: str, kinds=L.EVENTS, fields=None) -> DataFrame:
+    return L.events(_lines(spark, root), kinds, fields)
 
 
-def _events_once(spark: SparkSession, root: str) -> DataFrame:
-    """The parsed events as a written table, for jobs that join several kinds of them."""
-    return written_once(_events(spark, root), "log-events")
+def _events_once(spark: SparkSession, root: str, kinds=L.EVENTS, fields=None) -> DataFrame:
+    """The parsed events as a written table, for jobs that go over them more than once."""
+    with small_scan_tasks(spark):
+        return written_once(_events(spark, root, kinds, fields), "log-events")
 
 
 def _tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -51,12 +53,13 @@ def event_log_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def application_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: name, run label, start, end, finished, duration, jobs, tasks, failed tasks."""
-    return D.application_summary(_events(spark, root))
+    return D.application_summary(_events(spark, root, [L.APP_START, L.APP_END, L.ENV_UPDATE, L.JOB_START, L.TASK_END],
+                                         ["App Name", "Spark Properties", "Timestamp", "Task Info"]))
 
 
 def job_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Spark job: description, duration, stage count and result."""
-    return D.job_summary(_events(spark, root))
+    return D.job_summary(_events(spark, root, [L.JOB_START, L.JOB_END]))
 
 
 def stage_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -97,32 +100,32 @@ def executor_health(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Failed task attempts with their error and whether the task later succeeded."""
-    return D.failed_tasks(_events(spark, root))
+    return D.failed_tasks(_events_once(spark, root, [L.TASK_END], L.FAILURE_FIELDS))
 
 
 def stage_retries(spark: SparkSession, root: str) -> DataFrame:
     """Failed stage attempts and whether a retry ran and succeeded."""
-    return D.stage_retries(_events(spark, root))
+    return D.stage_retries(_events(spark, root, [L.STAGE_COMPLETED]))
 
 
 def plan_census(spark: SparkSession, root: str) -> DataFrame:
     """Operator counts in each query's final physical plan."""
-    return D.plan_census(_events(spark, root))
+    return D.plan_census(_events(spark, root, [L.SQL_START, L.SQL_ADAPTIVE]))
 
 
 def adaptive_plan_changes(spark: SparkSession, root: str) -> DataFrame:
     """Queries whose join strategy changed between the initial and final adaptive plan."""
-    return D.adaptive_plan_changes(_events(spark, root))
+    return D.adaptive_plan_changes(_events(spark, root, [L.SQL_START, L.SQL_ADAPTIVE]))
 
 
 def cache_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Cached bytes per run and RDD in memory and on disk, and whether it fitted."""
-    return D.cache_footprint(_events(spark, root))
+    return D.cache_footprint(_events(spark, root, [L.BLOCK_UPDATED]))
 
 
 def config_audit(spark: SparkSession, root: str) -> DataFrame:
     """The five audited settings per run: configured, overridden and effective value."""
-    return D.config_audit(_events(spark, root))
+    return D.config_audit(_events(spark, root, [L.APP_START, L.ENV_UPDATE, L.SQL_START]))
 
 
 def tuning_advice(spark: SparkSession, root: str) -> DataFrame:

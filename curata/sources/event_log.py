@@ -66,8 +66,9 @@ EVENT_SCHEMA = _st(
     ("executionId", _L), ("description", _S), ("sparkPlanInfo", _S),
     ("modifiedConfigs", _SMAP), ("time", _L),
 )
-# The fields of task-end events, for readers that need no others.
+# The fields of task-end events, for readers that need no others: figures, and failures.
 TASK_FIELDS = ("Stage ID", "Stage Attempt ID", "Task Info", "Task Metrics")
+FAILURE_FIELDS = ("Stage ID", "Stage Attempt ID", "Task Info", "Task End Reason")
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

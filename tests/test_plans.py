@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+
 from curata.operators import quality
-from curata.plans import inputs, orders
+from curata.plans import batch_loads, diagnostics, inputs, orders, pipeline
+from curata.session import small_scan_tasks
+from curata.sources.event_log import EVENT_SCHEMA, FAILURE_FIELDS, TASK_END
 
 
 def _executed(df):
@@ -47,3 +51,24 @@ def test_sort_merge_and_shuffle_hash_shuffle_both_sides_by_product(spark, sf0001
 def test_top_groups_keep_k_rows_per_task(spark, sf0001):
     plan = _executed(orders.revenue_top_groups(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_failed_tasks_parse_no_other_events(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(diagnostics, "written_once", lambda df, name: stored.append(df) or df)
+    diagnostics.failed_tasks(spark, sf0001)
+    assert stored[0].schema["e"].dataType.names == [f.name for f in EVENT_SCHEMA if f.name in FAILURE_FIELDS]
+    assert [r.event for r in stored[0].select("event").distinct().collect()] == [TASK_END]
+
+
+def test_small_scan_tasks_keep_a_smaller_setting(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(setting)
+    try:
+        for size, used in (("64k", 65536), ("1MB", 1 << 20), ("2048", 2048), ("1g", 32 << 20)):
+            spark.conf.set(setting, size)
+            with small_scan_tasks(spark):
+                assert spark.conf.get(setting) == str(used)
+            assert spark.conf.get(setting) == size
+    finally:
+        spark.conf.set(setting, previous)
