@@ -19,7 +19,7 @@ from curata.operators import joins, layout, quality, schema
 from curata.operators.metrics import revenue_by, top_groups
 from curata.plans import inputs
 from curata.plans.inputs import CONTRACT_COLUMNS
-from curata.session import output_root
+from curata.session import output_root, small_scan_tasks
 from curata.sources.tables import written_once
 from curata.sources.zones import (ZONE_AGGREGATES, ZONE_CLEAN, ZONE_QUALITY, ZONE_QUARANTINE,
                                   Publisher)
@@ -289,7 +289,8 @@ def _clean_contract(spark: SparkSession, root: str) -> DataFrame:
 
 def _clean_once(spark: SparkSession, root: str) -> DataFrame:
     """Clean orders as a written table, for jobs that go over them more than once."""
-    return written_once(_clean_contract(spark, root), "clean-orders")
+    with small_scan_tasks(spark):
+        return written_once(_clean_contract(spark, root), "clean-orders")
 
 
 def enrich_orders_with_category(spark: SparkSession, root: str) -> DataFrame:
@@ -484,7 +485,8 @@ def salted_repartition(spark: SparkSession, root: str, buckets: int = 64, n: int
 
 def coalesce_partitions(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Clean orders merged into at most n partitions without a shuffle."""
-    return layout.coalesce_partitions(_clean_contract(spark, root), n)
+    # Without the written table the dedup itself would run in n tasks.
+    return layout.coalesce_partitions(_clean_once(spark, root), n)
 
 
 def rebalance_output_files(spark: SparkSession, root: str, files: int = 8,

@@ -53,6 +53,12 @@ def test_top_groups_keep_k_rows_per_task(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_coalesced_orders_are_deduplicated_before(spark, sf0001):
+    df = orders.coalesce_partitions(spark, sf0001, 2)
+    assert df.rdd.getNumPartitions() <= 2
+    assert "Aggregate" not in _executed(df)
+
+
 def test_failed_tasks_parse_no_other_events(spark, sf0001, monkeypatch):
     stored = []
     monkeypatch.setattr(diagnostics, "written_once", lambda df, name: stored.append(df) or df)
