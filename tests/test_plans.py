@@ -67,6 +67,12 @@ def test_failed_tasks_parse_no_other_events(spark, sf0001, monkeypatch):
     assert [r.event for r in stored[0].select("event").distinct().collect()] == [TASK_END]
 
 
+def test_row_tags_are_short(spark, sf0001):
+    """They are sorted with the rows, so they hold no paths."""
+    kept = quality.split_clean_quarantine(inputs.aligned_landing(spark, sf0001)).kept
+    assert kept.schema[quality.ROW_TAG].dataType.simpleString() == "struct<file:bigint,row:bigint>"
+
+
 def test_small_scan_tasks_keep_a_smaller_setting(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     previous = spark.conf.get(setting)
