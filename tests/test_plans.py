@@ -73,6 +73,21 @@ def test_row_tags_are_short(spark, sf0001):
     assert kept.schema[quality.ROW_TAG].dataType.simpleString() == "struct<file:bigint,row:bigint>"
 
 
+@pytest.mark.parametrize("job", ["curate_orders_run", "curate_orders_cloud_run"])
+def test_orders_are_grouped_in_small_scan_tasks(spark, sf0001, tmp_path, monkeypatch, job):
+    class Reached(Exception):
+        pass
+
+    def split(df):
+        raise Reached(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    monkeypatch.setattr(quality, "split_clean_quarantine", split)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(Reached, match=f"^{32 * 1024 * 1024}$"):
+        getattr(pipeline, job)(spark, sf0001, out_root=str(tmp_path))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == previous
+
+
 def test_small_scan_tasks_keep_a_smaller_setting(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     previous = spark.conf.get(setting)
