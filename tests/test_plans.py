@@ -73,7 +73,8 @@ def test_row_tags_are_short(spark, sf0001):
     assert kept.schema[quality.ROW_TAG].dataType.simpleString() == "struct<file:bigint,row:bigint>"
 
 
-@pytest.mark.parametrize("job", ["curate_orders_run", "curate_orders_cloud_run", "zone_balance_check", "salted_revenue_layout", "repair_quarantined_orders"])
+@pytest.mark.parametrize("job", ["curate_orders_run", "curate_orders_cloud_run", "zone_balance_check",
+                                 "salted_revenue_layout", "repair_quarantined_orders", "replay_archived_batches"])
 def test_orders_are_grouped_in_small_scan_tasks(spark, sf0001, tmp_path, monkeypatch, job):
     class Reached(Exception):
         pass
