@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from curata.functions.rules import DUPLICATE_REASON
 from curata.operators import joins, quality
 from curata.operators.metrics import revenue_by
-from curata.operators.schema import ORDER_CONTRACT
+from curata.operators.schema import ORDER_CONTRACT, align
 from curata.plans import inputs
 from curata.plans.inputs import CARRY, CONTRACT_COLUMNS
 from curata.session import output_root
+from curata.sources.archive import archive_raw, read_archive
 from curata.sources.tables import written_once
 from curata.sources.zones import ZONE_AGGREGATES, ZONE_CLEAN, ZONE_QUARANTINE, new_run_id, write_table, zone_path
 
@@ -112,25 +113,26 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: D
     rank = lambda row: F.struct(*[F.col(f"{row}.{c}") for c in quality.FIRST_ARRIVAL_ORDER])
     types = {f.name: f.dataType for f in ORDER_CONTRACT.fields}  # the zones are read by them
     batch = batch.select(*[F.col(c).cast(types[c]) if c in types else c for c in columns])
-    split = quality.split_clean_quarantine(batch).persist()
-    try:
-        first = split.clean.select("order_id", F.struct(*columns).alias("own"))
-        published = zones.clean()
-        if published is None:
-            met = first.withColumn("old", F.lit(None).cast(first.schema["own"].dataType))
-        else:
-            low, high = first.agg(F.min("order_id"), F.max("order_id")).first()
-            # Of the zone only the ids are compared first, within the range of the batch.
-            same = (published.where(F.col("order_id").between(F.lit(low), F.lit(high)))
-                    .join(first.select("order_id"), "order_id", "left_semi"))
-            met = first.join(same.select("order_id", F.struct(*columns).alias("old")), "order_id", "left")
-        met = written_once(met.withColumn("enters", F.col("old").isNull() | (rank("own") < rank("old"))), "met-orders")
-        refused = split.quarantine.select(*columns, "reasons")
-        again = (met.select(F.when(F.col("enters"), F.col("old")).otherwise(F.col("own")).alias("row"))
-                 .where("row is not null").select("row.*").withColumn("reasons", F.array(F.lit(DUPLICATE_REASON))))
-        quarantined = write_table(refused.unionByName(again), f"{zone_path(root, ZONE_QUARANTINE)}/{run}")
-    finally:
-        split.unpersist()
+    split = quality.split_clean_quarantine(batch)
+    split = split.sharing(written_once(split.kept, "first-arrivals"))
+    first = split.clean.select("order_id", F.struct(*columns).alias("own"))
+    published = zones.clean()
+    if published is None:
+        met = first.withColumn("old", F.lit(None).cast(first.schema["own"].dataType))
+    else:
+        low, high = first.agg(F.min("order_id"), F.max("order_id")).first()
+        # Of the zone only the ids within the range of the batch are shuffled, and none are sorted;
+        # the rows of those that both hold, mostly few, are fetched after that.
+        published = published.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+        both = written_once(published.select("order_id").join(
+            first.select("order_id").hint("shuffle_hash"), "order_id", "left_semi"), "loaded-again")
+        same = published.join(both, "order_id", "left_semi")
+        met = first.join(same.select("order_id", F.struct(*columns).alias("old")), "order_id", "left")
+    met = written_once(met.withColumn("enters", F.col("old").isNull() | (rank("own") < rank("old"))), "met-orders")
+    refused = split.quarantine.select(*columns, "reasons")
+    again = (met.select(F.when(F.col("enters"), F.col("old")).otherwise(F.col("own")).alias("row"))
+             .where("row is not null").select("row.*").withColumn("reasons", F.array(F.lit(DUPLICATE_REASON))))
+    quarantined = write_table(refused.unionByName(again), f"{zone_path(root, ZONE_QUARANTINE)}/{run}")
 
     # One row per part that changes: None stands for orders that are new to the zone.
     entered = {r["part"]: r["count"] for r in
@@ -166,7 +168,10 @@ def load_orders_by_batch(spark: SparkSession, root: str, out_root: str | None =
     ``out_root`` the loads start from empty zones in a new folder.
     """
     out = out_root.rstrip("/") if out_root else f"{output_root(spark, 'load_orders_by_batch')}/{new_run_id()}"
-    landed, products = inputs.aligned_landing(spark, root), inputs.products(spark, root)
-    for row in landed.select("batch_id").where("batch_id is not null").distinct().orderBy("batch_id").collect():
+    # Landed rows are dealt out by batch once, so that a load reads no other batch's files.
+    archive_raw(inputs.landing(spark, root).where("batch_id is not null"), f"{out}/raw", "landing")
+    landed = align(read_archive(spark, f"{out}/raw", "landing"), ORDER_CONTRACT, carry=CARRY)
+    products = inputs.products(spark, root)
+    for row in landed.select("batch_id").distinct().orderBy("batch_id").collect():
         load_batch(spark, landed.where(F.col("batch_id") == row["batch_id"]), row["batch_id"], products, out)
     return read_load_log(spark, out).select("batch_id", *_COUNTS)

@@ -100,3 +100,12 @@ def test_small_scan_tasks_keep_a_smaller_setting(spark):
             assert spark.conf.get(setting) == size
     finally:
         spark.conf.set(setting, previous)
+
+
+def test_loads_read_only_their_batch(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(batch_loads, "load_batch", lambda spark, batch, *rest: plans.append(_executed(batch)))
+    monkeypatch.setattr(batch_loads, "read_load_log", lambda spark, root: spark.createDataFrame(
+        [], batch_loads._LOG_SCHEMA))
+    batch_loads.load_orders_by_batch(spark, sf0001, str(tmp_path))
+    assert plans and all(re.search(r"PartitionFilters: \[[^\]]*batch_id", plan) for plan in plans)
