@@ -6,7 +6,7 @@ import pytest
 
 from curata.operators import quality
 from curata.plans import batch_loads, diagnostics, inputs, orders, pipeline
-from curata.session import small_scan_tasks
+from curata.session import small_scan_tasks, small_shuffle_tasks
 from curata.sources.event_log import EVENT_SCHEMA, FAILURE_FIELDS, TASK_END
 
 
@@ -102,6 +102,29 @@ def test_small_scan_tasks_keep_a_smaller_setting(spark):
         spark.conf.set(setting, previous)
 
 
+def test_tasks_that_count_ids_stay_small(spark):
+    """More rows give more tasks after a shuffle, and small tables keep the session's number."""
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    for rows, used in ((1000, previous), (40_000_001, "41")):
+        with small_shuffle_tasks(spark, rows):
+            assert spark.conf.get(setting) == used
+        assert spark.conf.get(setting) == previous
+
+
+@pytest.mark.parametrize("job", ["zone_balance_check"])
+def test_curation_counts_ids_in_small_tasks(spark, sf0001, tmp_path, monkeypatch, job):
+    class Reached(Exception):
+        pass
+
+    def report(*args, **kw):
+        raise Reached(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+
+    monkeypatch.setattr(quality, "quality_report", report)
+    with pytest.raises(Reached, match="^8000000$"):
+        getattr(pipeline, job)(spark, sf0001, out_root=str(tmp_path))
+
+
 def test_loads_read_only_their_batch(spark, sf0001, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(batch_loads, "load_batch", lambda spark, batch, *rest: plans.append(_executed(batch)))
