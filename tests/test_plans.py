@@ -112,7 +112,7 @@ def test_tasks_that_count_ids_stay_small(spark):
         assert spark.conf.get(setting) == previous
 
 
-@pytest.mark.parametrize("job", ["zone_balance_check"])
+@pytest.mark.parametrize("job", ["zone_balance_check", "salted_revenue_layout"])
 def test_curation_counts_ids_in_small_tasks(spark, sf0001, tmp_path, monkeypatch, job):
     class Reached(Exception):
         pass
