@@ -4,13 +4,14 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from curata.llm import (contamination, embedding_links, language, main_text, near_duplicates, packing, repeated_spans,
-                        token_files, toxicity, warc)
+from curata.llm import (contamination, embedding_links, hashing, language, main_text, near_duplicates,
+                        packing, repeated_spans, token_files, toxicity, warc)
 from curata.llm.components import connected_components
 
 DRAW = random.Random(4)
@@ -81,6 +82,19 @@ def test_packing_covers_every_id_once(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer("word_bpe_49k.json"), 1).count() == 0
 
 
+def test_hashing_a_few_passages_of_a_long_text_takes_little_memory():
+    data = np.random.default_rng(5).integers(0, 256, 3_000_000).astype(np.uint8)
+    data[2_500_000:2_500_400] = data[:400]
+    prefix = hashing.prefix_hashes(data)
+    tracemalloc.start()
+    at = np.array([0, 1, 2_500_000])
+    marks = hashing.substring_hashes(prefix, at, at + 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks[0] == marks[2] != marks[1]
+    assert peak < 4 << 20
+
+
 def test_cuts_are_the_cheapest():
     for _ in range(30):
         at = np.cumsum([DRAW.randint(1, 9) for _ in range(9)])
