@@ -8,9 +8,10 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from curata.llm import (contamination, embedding_links, hashing, language, main_text, near_duplicates,
+from curata.llm import (chunks, contamination, embedding_links, hashing, language, main_text, near_duplicates,
                         packing, repeated_spans, token_files, toxicity, warc)
 from curata.llm.components import connected_components
 
@@ -82,6 +83,20 @@ def test_packing_covers_every_id_once(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer("word_bpe_49k.json"), 1).count() == 0
 
 
+def test_special_strings_are_looked_for_in_all_words_at_once():
+    class Specials(dict):
+        passes = 0
+
+        def __iter__(self):
+            Specials.passes += 1
+            return super().__iter__()
+
+    words = chunks.WordEncoder(tokenizer("word_bpe_49k.json"))
+    words.special = Specials(words.special)
+    words.encode(pa.array([" ".join(map(str, range(500)))]), 1)
+    assert Specials.passes == 1
+
+
 def test_hashing_a_few_passages_of_a_long_text_takes_little_memory():
     data = np.random.default_rng(5).integers(0, 256, 3_000_000).astype(np.uint8)
     data[2_500_000:2_500_400] = data[:400]
