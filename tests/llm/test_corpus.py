@@ -165,6 +165,27 @@ def test_repeated_spans_match_brute_force(docs, texts, limit):
         assert got == covered, row.id
 
 
+def test_common_passages_are_compared_once(spark, monkeypatch):
+    """Equal excerpts stand for each other, and crowded anchors are halved, not counted window by window."""
+    rows, stored = Counter(), repeated_spans.stored
+
+    def counted(df, name, **options):
+        out = stored(df, name, **options)
+        rows[name] = max(rows[name], out.count())
+        return out
+
+    monkeypatch.setattr(repeated_spans, "stored", counted)
+    draw, n, length = random.Random(9), 30, 200
+    common = "".join(draw.choices("abcdefgh ", k=1500))
+    texts = [["".join(draw.choices("abcdefgh ", k=300)) for _ in range(2)] for _ in range(n)]
+    docs = spark.createDataFrame([(i, a + common + b) for i, (a, b) in enumerate(texts)], "doc_id long, text string")
+    spans = repeated_spans.repeated_spans(docs, length, group_limit=10)[1].collect()
+    for row in spans:  # neighbouring letters may agree by chance
+        (span,) = row.spans
+        assert 290 < span.start <= 300 and 1800 <= span.end < 1810
+    assert len(spans) == n and rows["excerpts"] <= 4 * n and 0 < rows["halved-excerpts"] <= 2 * rows["excerpts"]
+
+
 def test_long_texts_are_hashed_in_pieces(monkeypatch, texts):
     data = np.frombuffer(texts[7].encode(), np.uint8)
 
