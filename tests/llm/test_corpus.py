@@ -69,6 +69,14 @@ def test_token_files_round_trip(spark, docs, texts, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_encoder_remembers_words_of_large_vocabularies(monkeypatch):
+    words = chunks.WordEncoder(tokenizer("word_bpe_49k.json"))
+    texts = [pa.array([" ".join(f"w{i}" for i in range(*part))]) for part in ((0, 160_000), (160_000, 200_000))]
+    ids = [words.encode(text, 1)[0] for text in texts]
+    monkeypatch.setattr(words, "_learn", None)
+    assert all((words.encode(text, 1)[0] == want).all() for text, want in zip(texts, ids))
+
+
 def test_packing_covers_every_id_once(docs, texts, empty):
     rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 1, length=64).collect()
     whole, filled = {}, Counter()
