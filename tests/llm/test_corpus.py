@@ -77,6 +77,19 @@ def test_encoder_remembers_words_of_large_vocabularies(monkeypatch):
     assert all((words.encode(text, 1)[0] == want).all() for text, want in zip(texts, ids))
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    odd = ["a.b, c.", "3.14,5", "e.g., x", "İ. İ,", "e\u0301. e\u0301,", "it's. 'll,", ".,a", "a,.b  c,\n d.", "(a). \"b\",", "a ."]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        words = chunks.WordEncoder(tokenizer(name))
+        ids, bounds, _ = words.encode(pa.array(odd), 1)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encoded(name, t, 1).tolist() for t in odd]
+        words.encode(pa.array(["so many words, and a stop."]), 1)
+        with monkeypatch.context() as known:
+            known.setattr(words, "_learn", None)
+            got = words.encode(pa.array(["so many, words and. a, stop"]), 1)[0]
+        assert got.tolist() == encoded(name, "so many, words and. a, stop", 1).tolist()
+
+
 def test_packing_covers_every_id_once(docs, texts, empty):
     rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 1, length=64).collect()
     whole, filled = {}, Counter()
