@@ -131,6 +131,22 @@ def test_hashing_a_few_passages_of_a_long_text_takes_little_memory():
     assert peak < 4 << 20
 
 
+def test_texts_that_no_row_is_about_are_left_out_before_the_shuffle(spark):
+    docs = spark.range(-500, 1500).selectExpr("id * 7 AS id", "'t' AS text")
+    rows = docs.where("id % 5 = 0").selectExpr("id", "1 AS n")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables too large to reach every task
+    try:
+        found = repeated_spans.with_text(docs, rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+        assert sorted(r.id for r in found.collect()) == sorted(r.id for r in rows.collect())
+        assert repeated_spans.with_text(docs, rows.where("n = 2")).count() == 0
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_cuts_are_the_cheapest():
     for _ in range(30):
         at = np.cumsum([DRAW.randint(1, 9) for _ in range(9)])
